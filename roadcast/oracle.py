@@ -1,0 +1,6 @@
+"""DuckDB SQL that states what some queries return, over views named after the input tables.
+
+Used by the tests to cross-check the Spark plans on small tables.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
