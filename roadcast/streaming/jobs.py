@@ -191,13 +191,15 @@ def read_message_rate(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run_watermarked_minutes(
     stream: DataFrame, out_path: str, checkpoint: str, delay: str = "1 minute", available_now: bool = False,
-    trigger_interval: str = "5 seconds", horizon: str = REDELIVERY_HORIZON,
+    trigger_interval: str = "5 seconds",
 ) -> StreamingQuery:
     """Minute totals closed by an event-time watermark; readings later than ``delay`` are dropped."""
-    readings = R.readings_only(_classified(stream, horizon))
+    # One event-time watermark both bounds the de-duplication state (copies share
+    # their event time) and closes the minutes.
+    readings = R.readings_only(R.classify_records(stream, dedupe=False))
+    distinct = readings.withWatermark("ts", delay).dropDuplicatesWithinWatermark(R.RECORD_KEY)
     totals = (
-        readings.withWatermark("ts", delay)
-        .groupBy("monitor_id", F.window("ts", "1 minute").alias("w"))
+        distinct.groupBy("monitor_id", F.window("ts", "1 minute").alias("w"))
         .agg(F.sum(F.col("speed").cast("bigint")).alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count"))
         .select("monitor_id", F.col("w.start").alias("bucket_ts"), "speed_sum", "vehicle_count")
     )
