@@ -73,7 +73,9 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(F.col("reason").isNull(), F.coalesce(F.col("_has_ts"), F.lit(False))).alias("has_event_ts"),
         "reason",
     )
-    return out.dropDuplicates(RECORD_KEY) if dedupe else out
+    # Copies of a record are identical rows, so their parsed rows are identical
+    # too: a plain hash-aggregated distinct on the narrow columns drops them.
+    return out.distinct() if dedupe else out
 
 
 def valid_readings(records: DataFrame) -> DataFrame:

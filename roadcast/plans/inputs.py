@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcast.operators import buckets as B
 from roadcast.operators import records as R
 from roadcast.operators import store_log as S
-from roadcast.sources.tables import read_table
+from roadcast.sources.derived import derived_table
+from roadcast.sources.tables import read_table, table_path
 
 UTC = dt.timezone.utc
 
@@ -49,7 +50,13 @@ class Inputs:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return R.classify_records(self.records)
+        """Distinct records with reading fields or rejection reason, materialised once per input version."""
+        return derived_table(
+            self.spark,
+            "classified_records",
+            [table_path(self.data_dir, "traffic_records")],
+            lambda: R.classify_records(self.records),
+        )
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -73,7 +80,13 @@ class Inputs:
 
     @cached_property
     def series(self) -> DataFrame:
-        return B.combine_series(self.minute_totals, self.store_buckets)
+        """The combined minute series, materialised once per version of its two inputs."""
+        return derived_table(
+            self.spark,
+            "minute_series",
+            [table_path(self.data_dir, "traffic_records"), table_path(self.data_dir, "store_writes")],
+            lambda: B.combine_series(self.minute_totals, self.store_buckets),
+        )
 
     @cached_property
     def links(self) -> DataFrame:
