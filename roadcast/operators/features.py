@@ -171,7 +171,11 @@ def labeled_anchors(
     series instead of being generated and probed one by one.
     """
     targets = bounded_broadcast(targets_of(links))
-    own = series.join(targets, series["monitor_id"] == targets["target_id"])
+    # Bound the label minutes on the stored column itself so the range reaches the scan.
+    lo, hi = first + step * gap, last + step * gap
+    own = series.filter(F.col("bucket_ts").between(F.lit(lo), F.lit(hi))).join(
+        targets, series["monitor_id"] == targets["target_id"]
+    )
     anchor = shift(F.col("bucket_ts"), step, -gap)
     return (
         own.select("target_id", anchor.alias("anchor_ts"), F.col("avg_speed").alias("label_speed"), F.col("speed_class").alias("label"))
