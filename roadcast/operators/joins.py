@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables up to this many rows are shipped to every task; beyond it the
+# Lookup tables up to this many rows are shipped to every task; beyond it the
 # join falls back to a shuffle join chosen by the optimizer.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -14,7 +14,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """``broadcast(df)`` when df has at most ``max_rows`` rows, else df unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    answer is no. Only use it on reference data (topology, catalogue, models).
+    answer is no. Only use it on lookup data (topology, catalogue, models).
     """
     if df.isStreaming:
         return df

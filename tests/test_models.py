@@ -45,8 +45,8 @@ def test_fit_reaches_spark_ml_loss(spark):
     meta = {"ml_attr": {"type": "nominal", "num_vals": 11}}
     df = df.withColumn("label", F.col("label").alias("label", metadata=meta))
     lr = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0, maxIter=100, tol=1e-6)
-    reference = lr.fit(df).coefficientMatrix.toArray()
-    assert mean_log_loss(w, x, y) <= mean_log_loss(reference, x, y) + 1e-3
+    spark_ml_weights = lr.fit(df).coefficientMatrix.toArray()
+    assert mean_log_loss(w, x, y) <= mean_log_loss(spark_ml_weights, x, y) + 1e-3
 
 
 def test_fit_models_in_spark_and_expression_scoring(spark):
