@@ -1,0 +1,60 @@
+"""Byte-pair merging of one word, exact for words of any length."""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Callable
+from typing import Any
+
+#: Words up to this many symbols are merged by repeated scans, longer ones with a heap.
+SHORT = 48
+
+
+def merge(symbols: list, lookup: Callable[[tuple], tuple[float, Any] | None]) -> list:
+    """Merge adjacent symbols until no pair has a rule; the lowest rank goes first, the leftmost on ties.
+
+    ``lookup((left, right))`` gives ``(rank, merged symbol)`` or None.
+    """
+    return _merge_scanning(list(symbols), lookup) if len(symbols) <= SHORT else _merge_with_heap(symbols, lookup)
+
+
+def _merge_scanning(parts: list, lookup) -> list:
+    rules = [lookup(pair) for pair in zip(parts, parts[1:])]
+    while True:
+        best, at = None, -1
+        for i, rule in enumerate(rules):
+            if rule is not None and (best is None or rule[0] < best[0]):
+                best, at = rule, i
+        if best is None:
+            return parts
+        parts[at : at + 2] = [best[1]]
+        del rules[at]
+        if at:
+            rules[at - 1] = lookup((parts[at - 1], parts[at]))
+        if at < len(rules):
+            rules[at] = lookup((parts[at], parts[at + 1]))
+
+
+def _merge_with_heap(symbols: list, lookup) -> list:
+    parts: list = list(symbols)
+    n = len(parts)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    alive = [True] * n
+    heap: list = []
+
+    def offer(left: int, right: int) -> None:
+        if left >= 0 and right < n and (rule := lookup((parts[left], parts[right]))) is not None:
+            heapq.heappush(heap, (rule[0], left, right, parts[left], parts[right], rule[1]))
+
+    for i in range(n - 1):
+        offer(i, i + 1)
+    while heap:
+        _, left, right, a, b, merged = heapq.heappop(heap)
+        if not (alive[left] and alive[right]) or after[left] != right or parts[left] != a or parts[right] != b:
+            continue  # one of the two symbols has been merged since
+        parts[left], alive[right], after[left] = merged, False, after[right]
+        if after[left] < n:
+            before[after[left]] = left
+        offer(before[left], left)
+        offer(left, after[left])
+    return [part for part, keep in zip(parts, alive) if keep]
