@@ -7,7 +7,7 @@ tasks agree on them without talking to each other. A run of one symbol keeps
 that symbol's name, whatever its length, since a passage may begin inside it.
 Two copies of a passage thus get the same symbols except near their ends. High
 symbols that several documents hold reveal the windows that may repeat; hashes
-of the windows' own words verify them.
+of the windows' own words verify them. Texts that are equal as a whole need none of this.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadcast.llm.storage import stored
 from roadcast.llm.word_hashes import BASES, Words, blocks, mix, span_hashes
 
 ROUNDS = 4
@@ -114,13 +115,15 @@ def _window_hashes(window: int):
     return run
 
 
-def cut_windows(text: str, starts: list[int] | None, window: int) -> tuple[str, int, int]:
+def cut_windows(text: str, starts: list[int] | None, window: int, is_copy: bool = False) -> tuple[str, int, int]:
     """``text`` without the words of the windows that begin at ``starts``; its number of words, and of removed ones.
 
-    White space behind a removed word goes with it; everything else stays as it was.
+    All windows of a copy go. White space behind a removed word goes with it; everything else stays as it was.
     """
     words = Words([text.encode()], hashed=False)
     n = len(words.starts)
+    if is_copy and n >= window:
+        return "", n, n
     if not starts:
         return text, n, 0
     depth = np.zeros(n + 1, np.int64)
@@ -150,20 +153,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         raise ValueError(f"windows need at least {SHORTEST_WINDOW} words")
     docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    version = F.pmod(F.xxhash64(text_col), F.lit(32749)).cast("int")  # tells rows with one id apart
+    texts = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
     with_id = texts.where(F.col("id").isNotNull() & (F.length("text") >= 2 * window - 1))
-    kind = f"id {texts.schema['id'].dataType.simpleString()}, version bigint"
+    kind = f"id {texts.schema['id'].dataType.simpleString()}, version int"
 
     def shared(rows: DataFrame, key: str) -> DataFrame:
         """Keys that several documents hold, with the smallest id."""
         return rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
 
-    runs = with_id.mapInArrow(_anchor_runs(window), f"symbol bigint, {kind}, first int, n int")
+    whole = with_id.select("id", "version", F.md5("text").alias("whole"))
+    copies = whole.join(shared(whole, "whole"), "whole").where("first_id < id").select("id", "version").distinct()
+    copies = stored(copies, "copies")
+    unlike = with_id.join(copies, ["id", "version"], "left_anti")
+
+    runs = unlike.mapInArrow(_anchor_runs(window), f"symbol bigint, {kind}, first int, n int")
     stretches = (
         runs.join(shared(runs, "symbol").select("symbol"), "symbol")
         .groupBy("id", "version").agg(F.collect_set(F.struct("first", "n")).alias("stretches"))
     )
-    windows = with_id.join(stretches, ["id", "version"]).mapInArrow(_window_hashes(window), f"hash bigint, {kind}, start int")
+    windows = unlike.join(stretches, ["id", "version"]).mapInArrow(_window_hashes(window), f"hash bigint, {kind}, start int")
     repeats = (
         windows.join(shared(windows, "hash"), "hash").where("first_id < id")
         .groupBy("id", "version").agg(F.collect_set("start").alias("starts"))
@@ -172,8 +181,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = [
-                (None, 0, 0) if text is None else cut_windows(text, starts, window)
-                for text, starts in zip(batch.column(text_at).to_pylist(), batch.column(len(names)).to_pylist())
+                (None, 0, 0) if text is None else cut_windows(text, starts, window, is_copy)
+                for text, starts, is_copy in zip(*(batch.column(i).to_pylist() for i in (text_at, len(names), len(names) + 1)))
             ]
             columns = list(batch.columns[: len(names)])
             columns[text_at] = pa.array([d[0] for d in done], pa.string())
@@ -182,6 +191,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
             )
 
     text_at = names.index(text_col)
-    keyed = docs.withColumns({"_id": F.col(id_col), "_version": F.xxhash64(text_col)})
-    joined = keyed.join(repeats.toDF("_id", "_version", "_starts"), ["_id", "_version"], "left").select(*names, "_starts")
+    keyed = docs.withColumns({"_id": F.col(id_col), "_version": version})
+    found = repeats.withColumn("copy", F.lit(False)).union(copies.select("id", "version", F.lit(None), F.lit(True)))
+    joined = keyed.join(found.toDF("_id", "_version", "_starts", "_copy"), ["_id", "_version"], "left").select(*names, "_starts", F.coalesce("_copy", F.lit(False)))
     return joined.mapInArrow(cut, T.StructType([*docs.schema.fields, *(T.StructField(name, T.LongType()) for name in ("n_words", "n_removed"))]))
