@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadcast.llm.components import connected_components
 from roadcast.llm.word_hashes import BASES, Words, blocks, span_hashes
-from roadcast.llm.storage import likely_in, stored
+from roadcast.llm.storage import split_by_keys, stored
 
 SKETCH = 32
 #: Lists up to this length give all their pairs; longer ones link every member to the list's first.
@@ -121,7 +121,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
     wanted = stored(wanted, "paired")
-    sets = likely_in(texts, wanted, "id").join(wanted, "id").mapInArrow(_full_sets(size), f"id {kind}, shingles binary")
+    sets = split_by_keys(texts, wanted, "id")[0].join(wanted, "id").mapInArrow(_full_sets(size), f"id {kind}, shingles binary")
     checked = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
     links = checked.mapInArrow(_similar(percent), f"a {kind}, b {kind}")
     components = connected_components(links)

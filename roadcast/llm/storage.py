@@ -14,10 +14,10 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """``rows`` without most of those whose ``column`` is not in ``keys`` (a table with that column); all others stay.
+def split_by_keys(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``column`` may be in ``keys`` (a table with that column), and others that surely are not.
 
-    Saves an exact join that follows from moving wide rows for nothing. The keys are marked in two million bits,
+    With this an exact join of the first part moves few wide rows for nothing. The keys are marked in two million bits,
     a quarter of a megabyte however many there are, so this table can go to every task.
     """
     place = F.pmod(F.xxhash64(column), F.lit(2**21))
@@ -26,5 +26,6 @@ def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     )
     at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket")
-    return marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+    maybe = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    marked = rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket", "left")
+    return marked.where(maybe).select(*rows.columns), marked.where(~maybe).select(*rows.columns)

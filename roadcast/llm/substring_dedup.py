@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadcast.llm.storage import stored
+from roadcast.llm.storage import split_by_keys, stored
 from roadcast.llm.word_hashes import BASES, Words, blocks, mix, span_hashes
 
 ROUNDS = 4
@@ -172,7 +172,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         runs.join(shared(runs, "symbol").select("symbol"), "symbol")
         .groupBy("id", "version").agg(F.collect_set(F.struct("first", "n")).alias("stretches"))
     )
-    windows = unlike.join(stretches, ["id", "version"]).mapInArrow(_window_hashes(window), f"hash bigint, {kind}, start int")
+    stretches = stored(stretches, "stretches")
+    held, _ = split_by_keys(unlike, stretches.select("id"), "id")
+    windows = held.join(stretches, ["id", "version"]).mapInArrow(_window_hashes(window), f"hash bigint, {kind}, start int")
     repeats = (
         windows.join(shared(windows, "hash"), "hash").where("first_id < id")
         .groupBy("id", "version").agg(F.collect_set("start").alias("starts"))
@@ -193,5 +195,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     text_at = names.index(text_col)
     keyed = docs.withColumns({"_id": F.col(id_col), "_version": version})
     found = repeats.withColumn("copy", F.lit(False)).union(copies.select("id", "version", F.lit(None), F.lit(True)))
-    joined = keyed.join(found.toDF("_id", "_version", "_starts", "_copy"), ["_id", "_version"], "left").select(*names, "_starts", F.coalesce("_copy", F.lit(False)))
+    found = stored(found.toDF("_id", "_version", "_starts", "_copy"), "repeats")
+    touched, others = split_by_keys(keyed, found.select("_id"), "_id")
+    joined = touched.join(found, ["_id", "_version"], "left").select(*names, "_starts", F.coalesce("_copy", F.lit(False)))
+    joined = joined.union(others.select(*names, F.lit(None), F.lit(False)))
     return joined.mapInArrow(cut, T.StructType([*docs.schema.fields, *(T.StructField(name, T.LongType()) for name in ("n_words", "n_removed"))]))
