@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from roadcast.llm.merging import merge
 
 SPACE = "▁"  # what the model writes for a space
-#: Remembered chunks, and compiled states, of a worker; beyond it they are built anew.
-MEMORY = 400_000
+#: Remembered chunks, and compiled states, of a worker; beyond that they are built anew.
+CHUNKS, STATES = 300_000, 120_000
 
 
 class State(dict):
@@ -110,9 +110,9 @@ class TokenCounter(dict):
         """Tokens of a whole text, without begin or end tokens; 0 for null and empty texts."""
         if not text:
             return 0
-        if len(self) > MEMORY:
+        if len(self) > CHUNKS:
             self.clear()
-        if len(self.states) > MEMORY:
+        if len(self.states) > STATES:
             self.forget()
         return sum(map(self.__getitem__, self.chunks(SPACE + text.replace(" ", SPACE))))
 
