@@ -79,7 +79,9 @@ def fit_language_model(
     counted = _sample(labelled, per_language).select("lang", "text").mapInArrow(_count_contexts, "lang string, gram bigint, n bigint")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(table.column("lang").to_pylist()))
-    lang = np.searchsorted(np.array(languages, object), np.array(table.column("lang").to_pylist(), object)) if languages else np.zeros(0, int)
+    if not languages:
+        return LanguageModel([], *[np.zeros(0)] * 3)
+    lang = np.searchsorted(languages, table.column("lang").to_pylist())
     grams, n = table.column("gram").to_numpy(), table.column("n").to_numpy().astype(np.float64)
     bytes_of = np.stack([grams >> shift & 255 for shift in (24, 16, 8, 0)])
     seen = np.unique(bytes_of)

@@ -67,19 +67,19 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
 
 def mix_sources(
-    docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], budget_share: float = 1.0,
+    docs: DataFrame, levels: dict[str, str], weights: dict[str, dict[str, float]], budget_share: float = 1.0,
     max_epochs: int = 4, seed: int = 0, tokens: Column | None = None, id_col: str = "doc_id",
 ) -> DataFrame:
     """``docs`` with ``n_copies``, how many epochs take the document, and ``n_tokens``; rows that none takes are left out.
 
-    ``levels`` names the tree's levels from the top, each with its column; null
+    ``levels`` names the tree's levels from the top, each with an SQL expression; null
     values form a group "unknown". ``budget_share`` sets the budget as a share of all tokens;
     no document is taken more than ``max_epochs`` times. The order within an
     epoch follows from ``seed``, the epoch and the id, so repeated ids stand
     together. Documents without text have no tokens and come with the epochs that are taken whole.
     """
     names = [f"_level_{i}" for i in range(len(levels))]
-    columns = {name: F.coalesce(column.cast("string"), F.lit("unknown")) for name, column in zip(names, levels.values())}
+    columns = {name: F.coalesce(F.expr(column).cast("string"), F.lit("unknown")) for name, column in zip(names, levels.values())}
     weights = {name: weights[level] for name, level in zip(names, levels) if level in weights}
     n_tokens = default_tokens() if tokens is None else tokens
     marked = docs.withColumns({**columns, "n_tokens": n_tokens})

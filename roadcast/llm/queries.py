@@ -12,8 +12,8 @@ from roadcast.session import fresh_path
 from roadcast.sources.tables import read_table
 
 #: The tree of the mixture: what kind of source, then language, then source.
-DOMAIN = F.when(F.col("source").isNull(), "unknown").when(F.col("source") == "src0", "crawl").otherwise("curated")
-LEVELS = {"domain": DOMAIN, "lang": F.col("lang"), "source": F.col("source")}
+DOMAIN = "CASE WHEN source IS NULL THEN 'unknown' WHEN source = 'src0' THEN 'crawl' ELSE 'curated' END"
+LEVELS = {"domain": DOMAIN, "lang": "lang", "source": "source"}
 #: Target weights by level; sources share their language's budget in proportion to their tokens.
 WEIGHTS = {"domain": {"crawl": 0.4, "curated": 0.6}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
 
@@ -51,7 +51,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose documents for a training run so that domains, languages and sources meet their target weights."""
-    docs = read_table(spark, data_dir, "documents").withColumn("domain", DOMAIN)
+    docs = read_table(spark, data_dir, "documents").withColumn("domain", F.expr(DOMAIN))
     mixed = mixing.mix_sources(docs, LEVELS, WEIGHTS)
     return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "n_copies")
 

@@ -27,9 +27,9 @@ SEGMENT = """file string, split bigint, run bigint, at bigint, size bigint, leng
 FIELDS = ["type", "record_id", "uri", "refers_to", "payload_digest", "payload_bytes"]
 
 
-def sha1_base32(data: Column) -> Column:
-    """The SHA-1 of binary data in base32, as archives write it."""
-    digest, letters = F.sha1(data), F.split(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), "")
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in base32, as archives write it."""
+    letters = F.split(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), "")
     groups = [F.conv(F.substring(digest, at, 5), 16, 10).cast("int") for at in range(1, 41, 5)]  # five hexadecimal digits make four letters
     return F.concat(*(F.get(letters, F.shiftright(group, shift).bitwiseAND(31)) for group in groups for shift in (15, 10, 5, 0)))
 
@@ -46,9 +46,9 @@ def write_archives(
     spark = pages.sparkSession
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumns(
-        {"digest": sha1_base32(F.encode("payload", "UTF-8")), "bytes": F.octet_length("payload")}
+        {"digest": F.sha1("payload"), "bytes": F.octet_length("payload")}
     )
-    keys = rows.where(F.col("bytes") >= least_revisit).select("id", "digest", "bytes")
+    keys = stored(rows.where(F.col("bytes") >= least_revisit).select("id", "digest", "bytes"), "payloads")
     firsts = keys.groupBy("digest", "bytes").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     repeats = keys.join(firsts, ["digest", "bytes"]).where("id > first").select("id", "first").distinct()
     repeats.write.parquet(at := fresh_path(spark, "revisits"))  # mostly few rows; once written, their size is known to the optimizer
@@ -63,7 +63,7 @@ def write_archives(
         F.concat(F.lit("WARC-Record-ID: "), name(F.col("id"))),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32(F.col("digest"))),
         F.concat(F.lit("WARC-Refers-To: "), name(F.col("first"))),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit("Content-Type: application/http;msgtype=response"),
