@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-SPEED_DIGITS = r"^[0-9]{1,9}$"
+SPEED_DIGITS = r"\A[0-9]{1,9}\z"
 # A JSON object text ends with a closing brace, then only JSON white space.
-OBJECT_END = r"\}[ \t\r\n]*$"
+OBJECT_END = r"\}[ \t\r\n]*\z"
 
 # Rejection reasons, in the order they are checked.
 NOT_JSON = "not_json"

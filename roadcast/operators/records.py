@@ -65,7 +65,7 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
         "kafka_ts",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         F.when(F.col("reason").isNull(), F.col("monitor_id")).alias("monitor_id"),
-        F.when(F.col("reason").isNull(), F.col("speed_text").cast("int")).alias("speed"),
+        F.when(F.col("reason").isNull(), F.col("speed_text").try_cast("int")).alias("speed"),
         F.when(
             F.col("reason").isNull(),
             F.when(F.col("_has_ts"), F.timestamp_millis(F.col("event_ms"))).otherwise(F.col("kafka_ts")),

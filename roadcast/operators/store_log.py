@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SERIES_KEY = r"^[0-9]{8}_[0-9]{4}$"
-SERIES_FIELD = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
-SERIES_VALUE = r"^([0-9]+)-([0-9]+)$"
-FORECAST_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SERIES_KEY = r"\A[0-9]{8}_[0-9]{4}\z"
+SERIES_FIELD = r"\A([01][0-9]|2[0-3])[0-5][0-9]\z"
+SERIES_VALUE = r"\A([0-9]+)-([0-9]+)\z"
+FORECAST_KEY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 REGISTRY_KEY = "model"
 TRAFFIC_DB = 1
 

@@ -60,7 +60,7 @@ def republish_canonical_messages(spark: SparkSession, data_dir: str) -> DataFram
     out = fresh_path(spark, "republish")
     stream = J.read_records_stream(spark, table_path(data_dir, "traffic_records"))
     J.run_republish(stream, f"{out}/checkpoint", out_path=f"{out}/messages", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{out}/messages")
+    return J.read_messages(spark, f"{out}/messages")
 
 
 # ---------------------------------------------------------------- buckets
@@ -103,16 +103,14 @@ def stream_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "quarantine")
     stream = J.read_records_stream(spark, table_path(data_dir, "traffic_records"))
     J.run_quarantine(stream, f"{out}/table", f"{out}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return J.read_quarantine(spark, f"{out}/table")
 
 
 def land_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "landing")
     stream = J.read_records_stream(spark, table_path(data_dir, "traffic_records"))
     J.run_raw_landing(stream, f"{out}/table", f"{out}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{out}/table").select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", "arrival_date"
-    )
+    return J.read_landed(spark, f"{out}/table")
 
 
 def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Continuous jobs: ingest, quarantine, raw landing, throughput, republishing.
 
-Every job reads the records with a declared schema, drops redelivered copies
-with watermark-bounded state keyed by (partition, offset) on arrival time
-(copies share their arrival time), and writes through a sink that is safe to
-replay: the Parquet file sink (exactly-once through its commit log) or
-``foreachBatch`` writes keyed by batch id that skip a batch already committed.
-A restart resumes from the checkpoint.
+Every job reads the records with a declared schema and counts each record once,
+however late it or a copy of it arrives. The keys of written records are kept
+beside the checkpoint by arrival hour; copies share their arrival time, so a batch is only
+compared with the hours that it holds itself. Outputs are batch tables, in which
+a replayed batch appears once. A restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +20,13 @@ from roadcast.operators import records as R
 from roadcast.schemas import TRAFFIC_RECORDS
 from roadcast.session import ensure_utc
 from roadcast.sources import bucket_store as store
-from roadcast.sources.files import is_directory, path_exists, write_once
+from roadcast.sources.batches import read_batches, write_batch
+from roadcast.sources.files import is_directory
 
-# Arrival-time watermark of the de-duplication state: a copy delivered later
-# than this after the newest arrival seen is assumed to be already counted.
-REDELIVERY_HORIZON = "1 hour"
+KEY_SCHEMA = "kafka_partition int, kafka_offset bigint, arrival_hour int"
+REJECT_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string, reason string"
+MESSAGE_SCHEMA = "kafka_partition int, kafka_offset bigint, value string"
+LANDED_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, value string, arrival_date date"
 BUCKET_SCHEMA = "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint"
 WINDOW_SCHEMA = "monitor_id string, window_start timestamp, window_end timestamp, speed_sum bigint, vehicle_count bigint"
 
@@ -55,12 +58,33 @@ def read_records_stream(
     return reader.parquet(path)
 
 
-def distinct_records(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    return stream.withWatermark("kafka_ts", horizon).dropDuplicatesWithinWatermark(R.RECORD_KEY)
+def first_deliveries(batch: DataFrame, keys_root: str, batch_id: int) -> DataFrame:
+    """The batch's records that no earlier batch has written, each once."""
+    hour = F.date_format("kafka_ts", "yyyyMMddHH").cast("int")
+    rows = batch.dropDuplicates(R.RECORD_KEY).withColumn("arrival_hour", hour)
+    hours = [row.arrival_hour for row in batch.select(hour.alias("arrival_hour")).distinct().collect()]
+    written = read_batches(batch.sparkSession, keys_root, KEY_SCHEMA)
+    written = written.filter((F.col("batch") < batch_id) & F.col("arrival_hour").isin(hours))
+    return rows.join(written, [*R.RECORD_KEY, "arrival_hour"], "left_anti")
+
+
+def _write_each_once(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, trigger_interval: str
+) -> StreamingQuery:
+    """Call ``write`` with the new records of each batch, and note their keys when it is done."""
+    keys_root = f"{checkpoint.rstrip('/')}-keys"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, keys_root, batch_id).persist()
+        write(fresh.drop("arrival_hour"), batch_id)
+        write_batch(fresh.select(*R.RECORD_KEY, "arrival_hour"), keys_root, batch_id, ["arrival_hour"])
+        fresh.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now, trigger_interval)
 
 
-def _classified(stream: DataFrame, horizon: str) -> DataFrame:
-    return distinct_records(R.classify_records(stream, dedupe=False), horizon)
+def _classified(stream: DataFrame) -> DataFrame:
+    return R.classify_records(stream, dedupe=False)
 
 
 def _start(writer, checkpoint: str, available_now: bool, trigger_interval: str) -> StreamingQuery:
@@ -76,19 +100,14 @@ def run_ingest(
     checkpoint: str,
     available_now: bool = False,
     trigger_interval: str = "5 seconds",
-    horizon: str = REDELIVERY_HORIZON,
 ) -> StreamingQuery:
     """Validate, quarantine rejects, and add each batch's minute totals to the bucket store."""
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_once(R.rejects_only(batch), f"{quarantine_root}/batch={batch_id}")
-        totals = B.minute_totals(R.readings_only(batch))
-        store.write_delta(totals, store_root, batch_id, "bucket_ts")
-        batch.unpersist()
+    def write(records: DataFrame, batch_id: int) -> None:
+        write_batch(R.rejects_only(records), quarantine_root, batch_id)
+        store.write_delta(B.minute_totals(R.readings_only(records)), store_root, batch_id, "bucket_ts")
 
-    writer = _classified(stream, horizon).writeStream.foreachBatch(per_batch)
-    return _start(writer, checkpoint, available_now, trigger_interval)
+    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)
 
 
 def read_buckets(spark: SparkSession, store_root: str) -> DataFrame:
@@ -100,10 +119,15 @@ def compact_buckets(spark: SparkSession, store_root: str, closed_before: str | N
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string, reason string, batch bigint"
-    if not path_exists(spark, quarantine_root):
-        return spark.createDataFrame([], schema).drop("batch")
-    return spark.read.schema(schema).parquet(quarantine_root).drop("batch")
+    return read_batches(spark, quarantine_root, REJECT_SCHEMA).select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")
+
+
+def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_batches(spark, table_path, LANDED_SCHEMA).select("kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", "arrival_date")
+
+
+def read_messages(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_batches(spark, out_path, MESSAGE_SCHEMA).select("kafka_partition", "kafka_offset", "value")
 
 
 def run_sliding_ingest(
@@ -114,16 +138,14 @@ def run_sliding_ingest(
     slide: str = "10 seconds",
     available_now: bool = False,
     trigger_interval: str = "5 seconds",
-    horizon: str = REDELIVERY_HORIZON,
 ) -> StreamingQuery:
     """The original ingest: sliding-window totals per batch, added to a window store."""
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        windows = B.sliding_window_totals(R.readings_only(batch), size, slide)
+    def write(records: DataFrame, batch_id: int) -> None:
+        windows = B.sliding_window_totals(R.readings_only(records), size, slide)
         store.write_delta(windows, store_root, batch_id, "window_end")
 
-    writer = _classified(stream, horizon).writeStream.foreachBatch(per_batch)
-    return _start(writer, checkpoint, available_now, trigger_interval)
+    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)
 
 
 def read_last_windows(spark: SparkSession, store_root: str) -> DataFrame:
@@ -134,24 +156,25 @@ def read_last_windows(spark: SparkSession, store_root: str) -> DataFrame:
 
 def run_quarantine(
     stream: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = False,
-    trigger_interval: str = "5 seconds", horizon: str = REDELIVERY_HORIZON,
+    trigger_interval: str = "5 seconds",
 ) -> StreamingQuery:
     """Append every distinct invalid record with its reason to a Parquet quarantine table."""
-    rejects = R.rejects_only(_classified(stream, horizon))
-    writer = rejects.writeStream.format("parquet").option("path", quarantine_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, trigger_interval)
+    def write(records: DataFrame, batch_id: int) -> None:
+        write_batch(R.rejects_only(records), quarantine_path, batch_id)
+
+    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)
 
 
 def run_raw_landing(
     stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = False,
-    trigger_interval: str = "5 seconds", horizon: str = REDELIVERY_HORIZON,
+    trigger_interval: str = "5 seconds",
 ) -> StreamingQuery:
     """Land each distinct record unchanged, partitioned by UTC arrival date."""
-    landed = distinct_records(stream, horizon).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value", F.to_date("kafka_ts").alias("arrival_date")
-    )
-    writer = landed.writeStream.format("parquet").option("path", table_path).partitionBy("arrival_date").outputMode("append")
-    return _start(writer, checkpoint, available_now, trigger_interval)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        write_batch(records.withColumn("arrival_date", F.to_date("kafka_ts")), table_path, batch_id, ["arrival_date"])
+
+    return _write_each_once(stream, write, checkpoint, available_now, trigger_interval)
 
 
 def run_message_rate(
@@ -171,7 +194,7 @@ def run_message_rate(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{out_root}/batch={batch_id}")
+        write_batch(batch, out_root, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(per_batch)
     return _start(writer, checkpoint, available_now, trigger_interval)
@@ -179,8 +202,8 @@ def run_message_rate(
 
 def read_message_rate(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest update of each (partition, minute)."""
-    schema = "kafka_partition int, arrival_minute timestamp, n_rows bigint, n_null_values bigint, max_offset bigint, batch bigint"
-    rows = spark.read.schema(schema).parquet(out_root)
+    schema = "kafka_partition int, arrival_minute timestamp, n_rows bigint, n_null_values bigint, max_offset bigint"
+    rows = read_batches(spark, out_root, schema)
     latest = rows.groupBy("kafka_partition", "arrival_minute").agg(
         F.max(F.struct("batch", "n_rows", "n_null_values", "max_offset")).alias("r")
     )
@@ -209,16 +232,17 @@ def run_watermarked_minutes(
 
 def run_republish(
     stream: DataFrame, checkpoint: str, out_path: str | None = None, kafka_options: dict[str, str] | None = None,
-    available_now: bool = False, trigger_interval: str = "5 seconds", horizon: str = REDELIVERY_HORIZON,
+    available_now: bool = False, trigger_interval: str = "5 seconds",
 ) -> StreamingQuery:
     """Publish each valid reading once as canonical JSON, to a Kafka topic or a Parquet folder."""
-    messages = R.canonical_messages(R.readings_only(_classified(stream, horizon)))
-    if kafka_options is not None:
-        out = messages.select(
-            F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string")).alias("key"),
-            "value",
-        )
-        writer = out.writeStream.format("kafka").options(**kafka_options)
-    else:
-        writer = messages.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, trigger_interval)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        messages = R.canonical_messages(R.readings_only(records))
+        if kafka_options is None:
+            write_batch(messages, out_path, batch_id)
+            return
+        # A topic has no transactions here: a batch that is replayed after a stop is sent again, with the same keys.
+        key = F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
+        messages.select(key.alias("key"), "value").write.format("kafka").options(**kafka_options).save()
+
+    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)

@@ -4,6 +4,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from roadcast.operators import buckets as B
 from roadcast.operators import records as R
@@ -12,8 +13,8 @@ from roadcast.sources.tables import read_table
 from roadcast.streaming import jobs as J
 
 
-def _split_files(src: str, folder: str, n: int) -> list[str]:
-    table = pq.read_table(src).sort_by("kafka_ts")
+def _split_files(src: str, folder: str, n: int, order: list | str = "kafka_ts") -> list[str]:
+    table = pq.read_table(src).sort_by(order)
     step = (table.num_rows + n - 1) // n
     paths = []
     for k in range(n):
@@ -32,8 +33,10 @@ def _stage(paths, inbox):
         time.sleep(0.01)
 
 
-def test_ingest_with_restart_equals_batch(spark, sf_small, scratch):
-    parts = _split_files(f"{sf_small}/traffic_records.parquet", scratch, 4)
+# Broker partitions that lag behind each other, and a backlog read from its end: no record may count as too late.
+@pytest.mark.parametrize("order", [[("kafka_partition", "ascending"), ("kafka_ts", "ascending")], [("kafka_ts", "descending")]])
+def test_ingest_with_restart_equals_batch(spark, sf_small, scratch, order):
+    parts = _split_files(f"{sf_small}/traffic_records.parquet", scratch, 4, order)
     inbox, root = f"{scratch}/inbox", f"{scratch}/out"
     _stage(parts[:2], inbox)
     stream = J.read_records_stream(spark, inbox, max_files_per_trigger=1)
@@ -60,15 +63,36 @@ def test_ingest_with_restart_equals_batch(spark, sf_small, scratch):
 
 
 def test_landing_and_sliding_ingest(spark, sf_small, scratch):
-    parts = _split_files(f"{sf_small}/traffic_records.parquet", scratch, 3)
+    parts = _split_files(f"{sf_small}/traffic_records.parquet", scratch, 3, [("kafka_partition", "ascending"), ("kafka_offset", "descending")])
     inbox, root = f"{scratch}/inbox", f"{scratch}/out"
     _stage(parts, inbox)
     records = read_table(spark, sf_small, "traffic_records")
     stream = J.read_records_stream(spark, inbox, max_files_per_trigger=1)
     J.run_raw_landing(stream, f"{root}/raw", f"{root}/chk_raw", available_now=True).awaitTermination()
-    landed = spark.read.parquet(f"{root}/raw")
+    landed = J.read_landed(spark, f"{root}/raw")
     assert landed.count() == records.dropDuplicates(R.RECORD_KEY).count()
     stream = J.read_records_stream(spark, inbox, max_files_per_trigger=1)
     J.run_sliding_ingest(stream, f"{root}/windows", f"{root}/chk_win", available_now=True).awaitTermination()
     want = B.last_window_per_minute(B.sliding_window_totals(R.valid_readings(records)))
     assert sorted(J.read_last_windows(spark, f"{root}/windows").collect()) == sorted(want.collect())
+
+
+def test_unfinished_attempt_is_not_read_and_compaction_ignores_newer_batches(spark, scratch, monkeypatch):
+    schema = "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint"
+    rows = spark.createDataFrame([("0005", 10, 1)], "monitor_id string, speed_sum bigint, vehicle_count bigint")
+    rows = rows.selectExpr("monitor_id", "timestamp '2026-03-09 00:00:00' AS bucket_ts", "speed_sum", "vehicle_count")
+    root = f"{scratch}/store"
+    total = lambda: [r.speed_sum for r in J.read_buckets(spark, root).collect()]
+    # A job that stopped before its commit: files lie there, but the batch is written again.
+    rows.selectExpr("*", "date '2026-03-09' AS day").write.partitionBy("day").parquet(f"{root}/deltas/data/batch=0/attempt=stopped")
+    assert store.write_delta(rows, root, 0, "bucket_ts") and total() == [10]
+    read = store.read_store
+
+    def write_meanwhile(*args):
+        store.write_delta(rows, root, 1, "bucket_ts")
+        return read(*args)
+
+    monkeypatch.setattr(store, "read_store", write_meanwhile)
+    assert store.compact(spark, root, ["monitor_id", "bucket_ts"], schema) == 1
+    monkeypatch.undo()
+    assert total() == [20]
