@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.operators.joins import bounded_broadcast
 
 
 def _by_monitor():
@@ -106,7 +105,7 @@ def verdict_flips(buckets: DataFrame) -> DataFrame:
 
 
 def road_congestion_share(buckets: DataFrame, monitors: DataFrame) -> DataFrame:
-    roads = bounded_broadcast(monitors.select("monitor_id", "road_id"))
+    roads = monitors.select("monitor_id", "road_id")
     joined = buckets.join(roads, "monitor_id")
     return (
         joined.groupBy("road_id", F.date_trunc("hour", "bucket_ts").alias("hour_ts"))
@@ -137,7 +136,7 @@ def top_congested_monitors(buckets: DataFrame, k: int = 10) -> DataFrame:
 
 
 def vehicle_volume_by_road_hour(series: DataFrame, monitors: DataFrame) -> DataFrame:
-    roads = bounded_broadcast(monitors.select("monitor_id", "road_id"))
+    roads = monitors.select("monitor_id", "road_id")
     joined = series.join(roads, "monitor_id")
     return (
         joined.groupBy("road_id", F.hour("bucket_ts").alias("hour_of_day"))

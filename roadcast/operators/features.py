@@ -19,7 +19,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.operators.joins import bounded_broadcast
 
 POSITIONS = 5
 LAGS = 3
@@ -45,7 +44,7 @@ def targets_of(links: DataFrame) -> DataFrame:
 
 def neighbor_series(links: DataFrame, series: DataFrame) -> DataFrame:
     """Each target's related monitors' series, tagged with their position."""
-    topo = bounded_broadcast(links_of(links))
+    topo = links_of(links)
     return series.join(topo, series["monitor_id"] == topo["neighbor_id"]).select(
         "target_id", "position", "neighbor_id", "bucket_ts", "avg_speed"
     )
@@ -94,7 +93,7 @@ def feature_vectors(
         values = values.filter(
             (F.col("bucket_ts") >= F.lit(lo - step * lags)) & (F.col("bucket_ts") <= F.lit(hi - step))
         )
-    topo = bounded_broadcast(links_of(links).filter(F.col("position").between(0, positions - 1)))
+    topo = links_of(links).filter(F.col("position").between(0, positions - 1))
     fed = (
         values.join(topo, values["monitor_id"] == topo["neighbor_id"])
         .select("target_id", "position", "bucket_ts", "avg_speed", F.explode(F.sequence(F.lit(0), F.lit(lags - 1))).alias("j"))
@@ -131,7 +130,7 @@ def lookup_slots(
     expanded to its positions and looked up by exact minute in the series.
     Returns keys, slot, neighbor_id (null without a link), minute_ts and value.
     """
-    topo = bounded_broadcast(links_of(links))
+    topo = links_of(links)
     expanded = moments.select(*keys, "j", "minute_ts", F.explode(F.sequence(F.lit(0), F.lit(positions - 1))).alias("position"))
     with_links = expanded.join(topo, ["target_id", "position"], "left")
     values = series.select(F.col("monitor_id").alias("neighbor_id"), F.col("bucket_ts").alias("minute_ts"), "avg_speed")
@@ -170,7 +169,7 @@ def labeled_anchors(
     Labels come from the target's own series, so the anchors are read off that
     series instead of being generated and probed one by one.
     """
-    targets = bounded_broadcast(targets_of(links))
+    targets = targets_of(links)
     # Bound the label minutes on the stored column itself so the range reaches the scan.
     lo, hi = first + step * gap, last + step * gap
     own = series.filter(F.col("bucket_ts").between(F.lit(lo), F.lit(hi))).join(

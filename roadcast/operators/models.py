@@ -12,7 +12,6 @@ from roadcast.functions.scoring import predict
 from roadcast.functions.split import SPLIT_SEED, TRAIN_SHARE, is_train
 from roadcast.functions.speed import is_clear
 from roadcast.operators import fitting
-from roadcast.operators.joins import bounded_broadcast
 
 # The per-group fitter travels to the Python workers by value, so executors
 # need numpy and pandas but not this package.
@@ -124,7 +123,7 @@ def serving_models(versions: DataFrame, weights: DataFrame) -> DataFrame:
 
 def score(rows: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
     """Add version and prediction to rows with target_id and features, from per-target models."""
-    scored = rows.join(bounded_broadcast(models), "target_id", how)
+    scored = rows.join(models, "target_id", how)
     return scored.withColumn("prediction", predict(F.col("W"), F.col("features"))).drop("W")
 
 

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadcast.operators.joins import bounded_broadcast
 
 
 def monitor_daily_health(readings: DataFrame) -> DataFrame:
@@ -69,14 +68,12 @@ def _reading_span(readings: DataFrame) -> DataFrame:
 
 
 def unknown_monitors(readings: DataFrame, monitors: DataFrame) -> DataFrame:
-    known = bounded_broadcast(monitors.select("monitor_id"))
+    known = monitors.select("monitor_id")
     return _reading_span(readings.join(known, "monitor_id", "left_anti"))
 
 
 def retired_monitor_traffic(readings: DataFrame, monitors: DataFrame) -> DataFrame:
-    out_of_service = bounded_broadcast(
-        monitors.filter(F.col("status").isin("retired", "maintenance")).select("monitor_id", "status")
-    )
+    out_of_service = monitors.filter(F.col("status").isin("retired", "maintenance")).select("monitor_id", "status")
     spans = _reading_span(readings.join(out_of_service.select("monitor_id"), "monitor_id", "left_semi"))
     return spans.join(out_of_service, "monitor_id").select("monitor_id", "status", "n_readings", "first_ts", "last_ts")
 
@@ -86,7 +83,7 @@ def dangling_links(links: DataFrame, monitors: DataFrame, positions: int = 5) ->
         "target_id", F.explode(F.sequence(F.lit(0), F.lit(positions - 1))).alias("position")
     )
     linked = slots.join(links.select("target_id", "position", "neighbor_id").dropDuplicates(["target_id", "position"]), ["target_id", "position"], "left")
-    known = bounded_broadcast(monitors.select(F.col("monitor_id").alias("_known")))
+    known = monitors.select(F.col("monitor_id").alias("_known"))
     checked = linked.join(known, F.col("neighbor_id") == F.col("_known"), "left")
     problem = F.when(F.col("neighbor_id").isNull(), F.lit("missing_position")).when(
         F.col("_known").isNull(), F.lit("unknown_neighbor")

@@ -7,7 +7,7 @@ drops copies carries only the narrow parsed columns, not the raw payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.functions.payload import canonical_message, payload_columns, rejection_reason
@@ -18,9 +18,14 @@ _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
 
 
+def _parsed(value: str) -> Column:
+    """The payload as a VARIANT. Behind ``explode`` it is computed once, not in every expression that uses it."""
+    return F.explode(F.array(F.try_parse_json(value))).alias("_v")
+
+
 def parse_messages(records: DataFrame) -> DataFrame:
     """Every delivered row's payload fields as text, without validation (copies kept)."""
-    parsed = records.select(*RECORD_KEY, "value", F.try_parse_json("value").alias("_v"))
+    parsed = records.select(*RECORD_KEY, "value", _parsed("value"))
     cols = payload_columns(F.col("value"))
     return parsed.select(
         *RECORD_KEY,
@@ -37,7 +42,7 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: kafka_partition, kafka_offset, kafka_ts, value (kept for rejected rows only),
     monitor_id, speed, ts, has_event_ts, reason (null when valid).
     """
-    parsed = records.select(*RECORD_KEY, "kafka_ts", "value", F.try_parse_json("value").alias("_v"))
+    parsed = records.select(*RECORD_KEY, "kafka_ts", "value", _parsed("value"))
     cols = payload_columns(F.col("value"))
     fields = parsed.select(
         *RECORD_KEY,

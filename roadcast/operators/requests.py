@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.operators.joins import bounded_broadcast
 
 REQUEST_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Surrounding white space: spaces, tabs and line breaks.
@@ -18,7 +17,7 @@ def _strip(col: str):
 
 def parse_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
     """One row per request_id: trimmed target, parsed time, and the first failing check."""
-    targets = bounded_broadcast(links.select(F.col("target_id").alias("_target")).distinct())
+    targets = links.select(F.col("target_id").alias("_target")).distinct()
     trimmed = requests.dropDuplicates(["request_id"]).select(
         "request_id", _strip("target_id").alias("target_id"), _strip("as_of").alias("as_of")
     )

@@ -62,7 +62,12 @@ def store_series_rejects(writes: DataFrame) -> DataFrame:
     """Series entries whose winning value is not ``<sum>-<count>`` with a positive count."""
     entries = _series_entries(writes)
     return entries.filter(~(F.col("speed_sum").isNotNull() & F.coalesce(F.col("vehicle_count") > 0, F.lit(False)))).select(
-        "key", "field", "value", "written_at"
+        "key",
+        "field",
+        "value",
+        "written_at",
+        F.substring("key", 10, 4).alias("monitor_id"),
+        F.try_to_timestamp(F.concat(F.substring("key", 1, 8), F.col("field")), F.lit("yyyyMMddHHmm")).alias("bucket_ts"),
     )
 
 

@@ -38,6 +38,7 @@ from roadcast.plans.inputs import (
 from roadcast.session import fresh_path
 from roadcast.sources.kv_store import kv_export_files
 from roadcast.sources.tables import table_path
+from roadcast.sources import bucket_store as BS
 from roadcast.streaming import jobs as J
 
 # ---------------------------------------------------------------- records
@@ -146,7 +147,19 @@ def hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).store_buckets
+    """Loads the old store's minute series into a bucket store by day, quarantines malformed entries, and reads the store."""
+    writes = Inputs(spark, data_dir).store_writes
+    out = fresh_path(spark, "import")
+    BS.write_delta(S.import_store_series(writes), f"{out}/store", 0, "bucket_ts")
+    S.store_series_rejects(writes).write.parquet(f"{out}/quarantine")
+    return J.read_buckets(spark, f"{out}/store").select(*B.BUCKET_COLUMNS)
+
+
+def store_import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old store's series entries whose winning value is malformed, from the quarantine that the import writes."""
+    out = fresh_path(spark, "import")
+    S.store_series_rejects(Inputs(spark, data_dir).store_writes).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def combined_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +300,18 @@ def train_speed_models(spark: SparkSession, data_dir: str, run_time: dt.datetime
     )
 
 
+def retrain_and_forecast(
+    spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, targets: list[str] | None = None
+) -> DataFrame:
+    """Trains ``targets``, publishes what scores above zero, and answers all requests with each target's newest saved model."""
+    inp = Inputs(spark, data_dir)
+    out = fresh_path(spark, "retraining")
+    Tr.train_speed_models(spark, inp.series, inp.links, run_time, out, targets=targets)
+    versions = inp.versions.unionByName(Tr.read_registry(spark, out), allowMissingColumns=True)
+    weights = inp.weights.unionByName(Tr.read_weights(spark, out), allowMissingColumns=True)
+    return Fc.run_forecast_job(spark, inp.requests, inp.links, inp.series, versions, weights, out)
+
+
 def train_speed_models_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = training_examples_hourly(spark, data_dir)
     out = fresh_path(spark, "training_hourly")
@@ -358,7 +383,9 @@ def merge_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     old = S.store_forecasts_latest(inp.store_writes)
     run = Fc.forecast_congestion(inp.requests, inp.links, inp.series, inp.versions, inp.weights)
-    return E.merge_forecasts(old, run)
+    out = fresh_path(spark, "forecast_store")
+    E.merge_forecasts(old, run).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # ---------------------------------------------------------------- road analytics

@@ -2,7 +2,7 @@
 
 Outputs under ``out_root`` (nothing is ever deleted; every run writes new folders):
 
-- ``models/<version>_<run>/target_id=<id>/`` the weights of each fitted model;
+- ``models/run=<run>/`` the weights of each fitted model, by target and version;
 - ``metrics/run=<run>/`` this run's accuracy per trained target;
 - ``registry/`` appended rows of published versions (accuracy above zero);
 - ``skipped/run=<run>/`` targets without a training or a held-out example.
@@ -49,10 +49,10 @@ def train_and_evaluate(
     counts.filter(~F.col("trainable")).withColumn("version", F.lit(version)).write.parquet(f"{out_root}/skipped/run={run}")
     trainable = counts.filter("trainable")
     train_rows = split.filter("is_train").join(trainable.select("target_id"), "target_id", "left_semi")
-    models_path = f"{out_root}/models/{version}_{run}"
-    M.fit_models(train_rows).write.partitionBy("target_id").parquet(models_path)
+    models_path = f"{out_root}/models/run={run}"
+    M.fit_models(train_rows).withColumn("version", F.lit(version)).write.parquet(models_path)
     saved = spark.read.parquet(models_path)
-    matrices = M.weight_matrices(saved, ["target_id"]).withColumn("version", F.lit(version))
+    matrices = M.weight_matrices(saved, M.MODEL_KEY)
     scored = M.score(split.filter(~F.col("is_train")), matrices)
     acc = M.accuracy_by_target(scored)
     metrics = (
@@ -76,15 +76,19 @@ def train_and_evaluate(
         "accuracy",
         "n_train",
         "n_test",
-        F.concat(F.lit(f"{models_path}/target_id="), F.col("target_id")).alias("model_path"),
+        F.lit(models_path).alias("model_path"),
     )
     published.write.mode("append").parquet(f"{out_root}/registry")
     return metrics
 
 
 def train_speed_models(
-    spark: SparkSession, series: DataFrame, links: DataFrame, run_time: dt.datetime, out_root: str, hours: int = 1, gap: int = 0
+    spark: SparkSession, series: DataFrame, links: DataFrame, run_time: dt.datetime, out_root: str, hours: int = 1, gap: int = 0,
+    targets: list[str] | None = None,
 ) -> DataFrame:
+    """Train the models of ``targets`` (default: every target of ``links``) on the look-back before ``run_time``."""
+    if targets is not None:
+        links = links.filter(F.col("target_id").isin(targets))
     version = run_time.strftime("%Y%m%d%H%M%S")
     examples = examples_for_run(series, links, run_time, hours, gap)
     return train_and_evaluate(spark, examples, out_root, version, run_time)
@@ -93,3 +97,8 @@ def train_speed_models(
 def read_registry(spark: SparkSession, out_root: str) -> DataFrame:
     """Published versions, newest per target current (as ``current_models`` resolves them)."""
     return spark.read.parquet(f"{out_root}/registry")
+
+
+def read_weights(spark: SparkSession, out_root: str) -> DataFrame:
+    """The weights of all models that training runs saved under ``out_root``: target_id, version, speed_class, weights."""
+    return spark.read.parquet(f"{out_root}/models").select("target_id", "version", "speed_class", "weights")

@@ -6,6 +6,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from roadcast.plans import training as Tr
+from roadcast.plans import queries as Q
 from roadcast.functions.scoring import predict
 from roadcast.operators import models as M
 from roadcast.operators.fitting import fit_softmax, mean_log_loss
@@ -99,3 +101,22 @@ def test_current_model_needs_complete_weights(spark):
     integrity = {r["version"]: r for r in M.weight_integrity(_versions(spark), weights).collect()}
     assert integrity["v1"]["duplicate_rows"] == 2 and integrity["v1"]["usable"]
     assert integrity["v3"]["bad_length"] == 1 and not integrity["v3"]["usable"]
+
+
+def test_retrained_models_are_saved_and_served(spark, sf_small):
+    run_time = Q.RUN_TIME
+    before = {r.request_id: r for r in Q.forecast_congestion(spark, sf_small).collect()}
+    after = {r.request_id: r for r in Q.retrain_and_forecast(spark, sf_small, targets=["0005"]).collect()}
+    version = run_time.strftime("%Y%m%d%H%M%S")
+    assert before.keys() == after.keys()
+    assert {r.target_id for r in after.values() if r.version == version} <= {"0005"}
+    assert all(after[i] == row for i, row in before.items() if row.target_id != "0005")
+
+
+def test_weights_keep_targets_that_differ_in_padding_apart(spark, scratch):
+    # Invented examples: each target always sees one class.
+    rows = [(target, dt.datetime(2026, 3, 9, 1, i % 60, i // 60), [float(10 * label)] * 15, label) for target, label in (("5", 2), ("0005", 7)) for i in range(60)]
+    examples = spark.createDataFrame(rows, "target_id string, anchor_ts timestamp, features array<double>, label int")
+    metrics = Tr.train_and_evaluate(spark, examples, scratch, "v1", dt.datetime(2026, 3, 9))
+    assert {r.target_id for r in metrics.collect()} == {"5", "0005"}
+    assert {(r.target_id, r.version) for r in Tr.read_weights(spark, scratch).collect()} == {("5", "v1"), ("0005", "v1")}
