@@ -9,7 +9,7 @@ import numpy as np
 #: The bytes that separate words: space, and tab to carriage return.
 SEPARATORS = bytes((0x20, *range(0x09, 0x0E)))
 #: Texts are gathered into blocks of about so many bytes; a longer text is a block of its own.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
