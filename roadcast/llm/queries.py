@@ -26,7 +26,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and read them back: payload size and digest, record type, and what revisits refer to."""
     path = fresh_path(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
-    number = lambda column: F.regexp_extract(column, r"^<urn:record:(-?\d+)>$", 1).try_cast("bigint")
+    number = lambda column: F.regexp_extract(column, r"^<urn:record:(-?\d+)>$", 1).try_cast("bigint")
     return warc.read_archives(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to")
     )

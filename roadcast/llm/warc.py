@@ -55,7 +55,7 @@ def write_archives(
 
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes", F.lit("\r\n\r\n"))
     again = F.col("first").isNotNull()
-    name = lambda column: F.concat(F.lit("<urn:record:"), column, F.lit(">"))
+    name = lambda column: F.concat(F.lit("<urn:record:"), column, F.lit(">"))
     block = F.when(again, http).otherwise(F.concat(http, "payload"))
     headers = F.concat_ws(
         "\r\n",
