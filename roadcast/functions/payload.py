@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 SPEED_DIGITS = r"\A[0-9]{1,9}\z"
-# A JSON object text ends with a closing brace, then only JSON white space.
-OBJECT_END = r"\}[ \t\r\n]*\z"
+# A number literal of the speed field, as it stands in the payload.
+SPEED_LITERAL = r'"speed"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
 
 # Rejection reasons, in the order they are checked.
 NOT_JSON = "not_json"
@@ -27,25 +27,42 @@ def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
+def _end_mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
+
+
+def parse_payload(value: Column) -> Column:
+    """The list ``[payload, mark]`` as a VARIANT, null if it is no JSON.
+
+    The parser ignores what follows a complete value. With a mark behind the
+    payload that only the payload's own hash gives, text after the object shows.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), _end_mark(value), F.lit("]")))
+
+
 def payload_columns(value: Column) -> dict[str, Column]:
     """Expressions over the parsed payload, keyed by output name.
 
-    ``_v`` must be selected first (``F.try_parse_json(value)``) and referenced by name,
-    so the text is parsed once per record.
+    ``_v`` must be selected first (``parse_payload(value)``) and referenced by name,
+    so the text is parsed once per record. A number's text is its literal in the payload.
     """
     v = F.col("_v")
     is_object = F.coalesce(
-        F.schema_of_variant(v).startswith("OBJECT") & value.rlike(OBJECT_END), F.lit(False)
+        _type_of(v, "$[0]").startswith("OBJECT") & (F.try_variant_get(v, "$[1]", "string") == _end_mark(value)), F.lit(False)
     )
-    monitor_type = _type_of(v, "$.monitor_id")
-    speed_type = _type_of(v, "$.speed")
-    ts_type = _type_of(v, "$.ts")
-    monitor_id = F.when(is_object & (monitor_type == "STRING"), F.try_variant_get(v, "$.monitor_id", "string"))
+    monitor_type = _type_of(v, "$[0].monitor_id")
+    speed_type = _type_of(v, "$[0].speed")
+    ts_type = _type_of(v, "$[0].ts")
+    number = F.try_variant_get(v, "$[0].speed", "double")
+    literals = F.filter(F.regexp_extract_all(value, F.lit(SPEED_LITERAL), F.lit(1)), lambda x: x.try_cast("double") == number)
+    speed = F.try_variant_get(v, "$[0].speed", "string")
+    is_number = speed_type.isin(INTEGER_TYPES + ["DOUBLE", "FLOAT"]) | speed_type.startswith("DECIMAL")
+    monitor_id = F.when(is_object & (monitor_type == "STRING"), F.try_variant_get(v, "$[0].monitor_id", "string"))
     speed_text = F.when(
         is_object & speed_type.isNotNull() & (speed_type != "VOID"),
-        F.try_variant_get(v, "$.speed", "string"),
+        F.when(is_number, F.coalesce(F.get(literals, F.size(literals) - 1), speed)).otherwise(speed),
     )
-    event_ms = F.when(is_object & ts_type.isin(INTEGER_TYPES), F.try_variant_get(v, "$.ts", "bigint"))
+    event_ms = F.when(is_object & ts_type.isin(INTEGER_TYPES), F.try_variant_get(v, "$[0].ts", "bigint"))
     return {
         "is_object": is_object,
         "monitor_id": monitor_id,

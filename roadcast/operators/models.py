@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import predict
 from roadcast.functions.split import SPLIT_SEED, TRAIN_SHARE, is_train
-from roadcast.functions.speed import is_clear
 from roadcast.operators import fitting
 
 # The per-group fitter travels to the Python workers by value, so executors
@@ -34,21 +33,22 @@ def trainable_targets(split: DataFrame) -> DataFrame:
     return counts.withColumn("trainable", (F.col("n_train") > 0) & (F.col("n_test") > 0))
 
 
-def fit_models(train_rows: DataFrame, n_classes: int = N_CLASSES, max_iter: int = 100) -> DataFrame:
-    """One multinomial model per target: rows (target_id, speed_class, weights) for every class."""
+def fit_models(
+    train_rows: DataFrame, n_classes: int = N_CLASSES, max_iter: int = 100, keys: tuple[str, ...] = ("target_id",)
+) -> DataFrame:
+    """One multinomial model per target, or per ``keys``: rows (*keys, speed_class, weights) for every class."""
+    keys = list(keys)
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("anchor_ts", kind="stable")
         x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
         w = fitting.fit_softmax(x, pdf["label"].to_numpy(), n_classes=n_classes, max_iter=max_iter)
-        target = pdf["target_id"].iloc[0]
-        return pd.DataFrame(
-            {"target_id": [target] * n_classes, "speed_class": list(range(n_classes)), "weights": [list(map(float, r)) for r in w]}
-        )
+        model = {key: [pdf[key].iloc[0]] * n_classes for key in keys}
+        return pd.DataFrame(model | {"speed_class": list(range(n_classes)), "weights": [list(map(float, r)) for r in w]})
 
-    return train_rows.select("target_id", "anchor_ts", "features", "label").groupBy("target_id").applyInPandas(
-        fit_group, schema="target_id string, speed_class int, weights array<double>"
-    )
+    rows = train_rows.select(*keys, "anchor_ts", "features", "label")
+    key_types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
+    return rows.groupBy(*keys).applyInPandas(fit_group, schema=f"{key_types}, speed_class int, weights array<double>")
 
 
 def _good_weights(col: str = "weights", n_features: int = N_FEATURES):
@@ -88,11 +88,15 @@ def weight_integrity(versions: DataFrame, weights: DataFrame, n_classes: int = N
     )
 
 
+def usable_versions(versions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Published versions that scored above zero and have complete weights."""
+    complete = weight_integrity(versions, weights).filter("usable").select(*MODEL_KEY)
+    return versions.filter(F.col("model_path").isNotNull() & (F.col("accuracy") > 0)).join(complete, MODEL_KEY, "left_semi")
+
+
 def current_models(versions: DataFrame, weights: DataFrame) -> DataFrame:
     """Per target, the usable published version with the greatest trained_at."""
-    usable = weight_integrity(versions, weights).filter("usable").select(*MODEL_KEY)
-    published = versions.filter(F.col("model_path").isNotNull() & (F.col("accuracy") > 0)).join(usable, MODEL_KEY, "left_semi")
-    latest = published.groupBy("target_id").agg(
+    latest = usable_versions(versions, weights).groupBy("target_id").agg(
         F.max(F.struct("trained_at", "version", "accuracy", "model_path")).alias("m")
     )
     return latest.select(
@@ -154,7 +158,3 @@ def accept_models(versions: DataFrame, min_accuracy: float = 0.0) -> DataFrame:
         "previous_current",
         F.when(F.col("accepted"), F.col("version")).otherwise(F.col("previous_current")).alias("current_after"),
     )
-
-
-def with_verdict(df: DataFrame, cls: str = "speed_class") -> DataFrame:
-    return df.withColumn("is_clear", is_clear(F.col(cls)))

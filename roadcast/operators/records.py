@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.functions.payload import canonical_message, payload_columns, rejection_reason
+from roadcast.functions.payload import canonical_message, parse_payload, payload_columns, rejection_reason
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 # Epoch milliseconds Spark can turn into a timestamp (years 0001..9999).
@@ -20,7 +20,7 @@ _MAX_MS = 253402300799999
 
 def _parsed(value: str) -> Column:
     """The payload as a VARIANT. Behind ``explode`` it is computed once, not in every expression that uses it."""
-    return F.explode(F.array(F.try_parse_json(value))).alias("_v")
+    return F.explode(F.array(parse_payload(F.col(value)))).alias("_v")
 
 
 def parse_messages(records: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ def _strip(col: str):
     return F.regexp_replace(F.col(col), _EDGE_SPACE, "")
 
 
-def parse_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per request_id: trimmed target, parsed time, and the first failing check."""
+def parse_requests(requests: DataFrame, links: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per request_id: trimmed target, parsed time, and the first failing check; ``keep`` names further columns to keep."""
     targets = links.select(F.col("target_id").alias("_target")).distinct()
     trimmed = requests.dropDuplicates(["request_id"]).select(
-        "request_id", _strip("target_id").alias("target_id"), _strip("as_of").alias("as_of")
+        "request_id", _strip("target_id").alias("target_id"), _strip("as_of").alias("as_of"), *keep
     )
     parsed = trimmed.withColumn(
         "as_ts", F.when(F.col("as_of").rlike(REQUEST_TIME), F.try_to_timestamp(F.col("as_of"), F.lit("yyyy-MM-dd HH:mm:ss")))
@@ -31,5 +31,5 @@ def parse_requests(requests: DataFrame, links: DataFrame) -> DataFrame:
         .when(F.col("as_ts").isNull(), F.lit("bad_time"))
     )
     return checked.select(
-        "request_id", "target_id", "as_ts", reason.isNull().alias("valid"), reason.alias("reason")
+        "request_id", "target_id", "as_ts", reason.isNull().alias("valid"), reason.alias("reason"), *keep
     )

@@ -6,7 +6,7 @@ Each (key, field) entry keeps the value of its latest write: the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SERIES_KEY = r"\A[0-9]{8}_[0-9]{4}\z"
@@ -17,6 +17,19 @@ REGISTRY_KEY = "model"
 TRAFFIC_DB = 1
 
 
+def write_kind() -> Column:
+    """What a write belongs to: ``series``, ``model``, ``forecast`` or ``other``."""
+    is_day = F.try_to_timestamp(F.substring("key", 1, 8), F.lit("yyyyMMdd")).isNotNull()
+    is_time = F.try_to_timestamp(F.col("key"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return (
+        F.when(F.col("db") != TRAFFIC_DB, "other")
+        .when(F.col("key").rlike(SERIES_KEY) & F.col("field").rlike(SERIES_FIELD) & is_day, "series")
+        .when(F.col("key") == REGISTRY_KEY, "model")
+        .when(F.col("key").rlike(FORECAST_KEY) & is_time, "forecast")
+        .otherwise("other")
+    )
+
+
 def series_writes(writes: DataFrame) -> DataFrame:
     """Writes of minute-series entries: db 1, key yyyyMMdd_<4 digits> naming a real date, field HHmm."""
     day = F.try_to_timestamp(F.substring("key", 1, 8), F.lit("yyyyMMdd"))
@@ -83,20 +96,25 @@ def store_series_conflicts(writes: DataFrame) -> DataFrame:
     return stats.filter(F.col("n_values") >= 2)
 
 
-def store_model_registry(writes: DataFrame, versions: DataFrame) -> DataFrame:
-    """The model path each target pointed to at the end of the log."""
+def registry_entries(writes: DataFrame) -> DataFrame:
+    """The model path each target pointed to at the end of the log, and the version that the path names."""
     reg = latest_writes(
         writes.filter((F.col("db") == TRAFFIC_DB) & (F.col("key") == REGISTRY_KEY)), "field"
     ).select(
         F.col("field").alias("target_id"), F.col("value").alias("model_path"), F.col("written_at").alias("registered_at")
     )
     tail = F.substring_index("model_path", "_", -1)
-    version = F.when(F.col("model_path").contains("_") & tail.rlike(r"^[0-9]{14}$"), tail)
+    version = F.when(F.col("model_path").contains("_") & tail.rlike(r"\A[0-9]{14}\z"), tail)
+    return reg.withColumn("version", version)
+
+
+def store_model_registry(writes: DataFrame, versions: DataFrame) -> DataFrame:
+    """``registry_entries``, and whether a known training run published the path."""
     known_paths = versions.filter(F.col("model_path").isNotNull()).select(
         F.col("model_path").alias("_known")
     ).distinct()
     return (
-        reg.withColumn("version", version)
+        registry_entries(writes)
         .join(known_paths, F.col("model_path") == F.col("_known"), "left")
         .select("target_id", "model_path", "registered_at", "version", F.col("_known").isNotNull().alias("known"))
     )
@@ -109,7 +127,7 @@ def store_forecasts_latest(writes: DataFrame) -> DataFrame:
     latest = latest_writes(candidates.filter(F.col("_as_of").isNotNull()), "_as_of", "field")
     number = F.col("value").try_cast("double")
     whole = F.when(
-        F.col("value").rlike(r"^[0-9]+(\.[0-9]+)?$") & (number == F.floor(number)) & number.between(0, 10),
+        F.col("value").rlike(r"\A[0-9]+(\.[0-9]+)?\z") & (number == F.floor(number)) & number.between(0, 10),
         number.cast("int"),
     )
     return latest.select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions.scoring import predict
 from roadcast.functions.speed import is_clear
 from roadcast.operators import features as Fe
 from roadcast.operators import models as M
@@ -70,3 +71,38 @@ def read_forecast_store(spark: SparkSession, out_root: str) -> DataFrame:
         F.max(F.struct("run_ts", "speed_class", "is_clear")).alias("r")
     )
     return latest.select("as_of", "target_id", F.col("r.speed_class").alias("speed_class"), F.col("r.is_clear").alias("is_clear"))
+
+
+def run_daily_forecasts(
+    spark: SparkSession, requests: DataFrame, links: DataFrame, series: DataFrame, versions: DataFrame, weights: DataFrame, out_root: str
+) -> None:
+    """Answer each day's requests with the models trained by the end of that day, and append the answers to the store.
+
+    All days in ``requests`` are handled at once; a scheduled run passes one day's. Targets
+    without a model by then are reported in ``no_model``.
+    """
+    run = new_id()
+    parsed = parse_requests(requests, links, keep=("requested_at",)).filter("valid")
+    asks = parsed.select("target_id", "as_ts", F.to_date("requested_at").alias("run_date"), "valid").distinct()
+    asks.write.parquet(f"{out_root}/asks/run={run}")
+    asks = spark.read.parquet(f"{out_root}/asks/run={run}")
+    usable = M.usable_versions(versions, weights).select(*M.MODEL_KEY, "trained_at")
+    served = (
+        asks.select("target_id", "run_date").distinct().join(usable, "target_id", "left")
+        .groupBy("target_id", "run_date")
+        .agg(F.max(F.when(F.col("trained_at") < F.date_add("run_date", 1).cast("timestamp"), F.struct("trained_at", "version")))["version"].alias("version"))
+    )
+    served.filter("version is null").select("target_id", "run_date").write.parquet(f"{out_root}/no_model/run={run}")
+    matrices = M.weight_matrices(weights.join(usable, M.MODEL_KEY, "left_semi"), M.MODEL_KEY)
+    answers = (
+        serving_features(asks, links, series).join(asks, ["target_id", "as_ts"])
+        .join(served.join(matrices, M.MODEL_KEY), ["target_id", "run_date"])
+        .withColumn("speed_class", predict(F.col("W"), F.col("features")))
+    )
+    answers.select(F.col("as_ts").alias("as_of"), "target_id", "run_date", "version", "speed_class").write.parquet(f"{out_root}/daily/run={run}")
+
+
+def read_daily_forecasts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest day's forecast per request time and target, in whatever order, and however often, the days were run."""
+    latest = spark.read.parquet(f"{out_root}/daily").groupBy("as_of", "target_id").agg(F.max(F.struct("run_date", "version", "speed_class")).alias("r"))
+    return latest.select("as_of", "target_id", "r.*").withColumn("is_clear", is_clear(F.col("speed_class")))

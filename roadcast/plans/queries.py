@@ -25,6 +25,7 @@ from roadcast.operators import topology as T
 from roadcast.operators.requests import parse_requests as _parse_requests
 from roadcast.plans import forecasting as Fc
 from roadcast.plans import training as Tr
+from roadcast.plans.migration import migrate_old_store as _migrate
 from roadcast.plans.inputs import (
     FORECAST_HOURS,
     FULL_SPAN,
@@ -162,6 +163,11 @@ def store_import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def migrate_old_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves the old store into fresh tables and accounts for its entries."""
+    return _migrate(spark, Inputs(spark, data_dir).store_writes, fresh_path(spark, "migration"))
+
+
 def combined_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).series
 
@@ -320,6 +326,19 @@ def train_speed_models_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("target_id", "n_train", "n_test", "accuracy")
 
 
+def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on each day of models that saw only the one or three days before it."""
+    days = (FULL_SPAN[0].date() + dt.timedelta(days=1), FULL_SPAN[1].date())
+    return Tr.walk_forward(spark, training_examples_full_span(spark, data_dir), days, [1, 3], fresh_path(spark, "walk_forward"))
+
+
+def promote_best_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers each target's best version on data newer than all of its versions."""
+    inp = Inputs(spark, data_dir)
+    examples = training_examples_full_span(spark, data_dir)
+    return Tr.promote_best_versions(spark, examples, inp.versions, inp.weights, fresh_path(spark, "promotion"))
+
+
 def label_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.label_class_distribution(training_examples(spark, data_dir))
 
@@ -379,6 +398,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.forecast_backtest(S.store_forecasts_latest(inp.store_writes), inp.series)
 
 
+def forecast_store_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the prediction job for every day of requests and reads the forecast store as the runs leave it."""
+    inp = Inputs(spark, data_dir)
+    out = fresh_path(spark, "daily_forecasts")
+    Fc.run_daily_forecasts(spark, inp.requests, inp.links, inp.series, inp.versions, inp.weights, out)
+    return Fc.read_daily_forecasts(spark, out)
+
+
 def merge_forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     old = S.store_forecasts_latest(inp.store_writes)
@@ -405,6 +432,11 @@ def congested_road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.congested_road_segments(inp.series, inp.links, spark)
 
 
+def track_traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return T.track_traffic_jams(inp.series, inp.links)
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.congestion_episodes(Inputs(spark, data_dir).minute_congestion)
 

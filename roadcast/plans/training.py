@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions.scoring import predict
 from roadcast.operators import features as Fe
 from roadcast.operators import models as M
 from roadcast.session import new_id
@@ -102,3 +103,71 @@ def read_registry(spark: SparkSession, out_root: str) -> DataFrame:
 def read_weights(spark: SparkSession, out_root: str) -> DataFrame:
     """The weights of all models that training runs saved under ``out_root``: target_id, version, speed_class, weights."""
     return spark.read.parquet(f"{out_root}/models").select("target_id", "version", "speed_class", "weights")
+
+
+def walk_forward(
+    spark: SparkSession, examples: DataFrame, days: tuple[dt.date, dt.date], lookback_days: list[int], out_root: str
+) -> DataFrame:
+    """Evaluate by day: for each target, day and look-back, fit on the days before and predict that day.
+
+    An example trains the models of the days after it that still look back to it, so
+    nothing of a day or later reaches the model tested on it. Weights are saved under
+    ``out_root`` and the accuracy is that of the saved ones. Days without training or test
+    rows are reported in ``skipped``.
+    """
+    fold = ["target_id", "day", "lookback_hours"]
+    path = f"{out_root}/examples"
+    examples.select("target_id", "anchor_ts", "features", "label").write.parquet(path)
+    dated = spark.read.parquet(path).withColumn("on", F.to_date("anchor_ts"))
+    lookbacks = F.explode(F.array(*[F.lit(n) for n in lookback_days]))
+    in_span = F.col("day").between(*days)
+    train = (
+        dated.withColumn("n", lookbacks).withColumn("ahead", F.explode(F.sequence(F.lit(1), F.col("n"))))
+        .withColumn("day", F.date_add("on", F.col("ahead"))).withColumn("lookback_hours", F.col("n") * 24).filter(in_span)
+    )
+    test = dated.withColumn("n", lookbacks).withColumn("lookback_hours", F.col("n") * 24).withColumn("day", F.col("on")).filter(in_span)
+    per_label = train.groupBy(*fold, "label").agg(F.count("*").alias("n"))
+    trained = per_label.groupBy(*fold).agg(F.sum("n").alias("n_train"), (-F.max(F.struct("n", (-F.col("label")).alias("least")))["least"]).alias("top"))
+    tested = test.groupBy(*fold).agg(F.count("*").alias("n_test"))
+    folds = trained.join(tested, fold, "full")
+    folds.write.parquet(f"{out_root}/folds")
+    folds = spark.read.parquet(f"{out_root}/folds")
+    complete = folds.filter("n_train > 0 and n_test > 0")
+    folds.join(complete, fold, "left_anti").select(*fold, "n_train", "n_test").write.parquet(f"{out_root}/skipped")
+
+    M.fit_models(train.join(complete, fold, "left_semi"), keys=tuple(fold)).write.parquet(f"{out_root}/models")
+    matrices = M.weight_matrices(spark.read.parquet(f"{out_root}/models"), fold)
+    scored = test.join(matrices, fold).withColumn("prediction", predict(F.col("W"), F.col("features")))
+    hits = scored.join(complete.select(*fold, "top"), fold).groupBy(*fold).agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy"),
+        F.avg((F.col("label") == F.col("top")).cast("int")).alias("baseline_accuracy"),
+    )
+    return complete.join(hits, fold).select(*fold, "n_train", "n_test", "accuracy", "baseline_accuracy")
+
+
+def promote_best_versions(spark: SparkSession, examples: DataFrame, versions: DataFrame, weights: DataFrame, out_root: str) -> DataFrame:
+    """Compare each target's usable versions on examples newer than all of them, and register the best.
+
+    Writes ``comparison`` (every version with its accuracy, chosen or not) and ``serving`` (the
+    version that each target should serve). Without newer examples the current version stays.
+    """
+    usable = M.usable_versions(versions, weights).select(*M.MODEL_KEY, "trained_at", "model_path")
+    newest = usable.groupBy("target_id").agg(F.max("trained_at").alias("newest"))
+    newer = examples.join(newest, "target_id").filter("anchor_ts > newest").select("target_id", "features", "label")
+    matrices = M.weight_matrices(weights.join(usable, M.MODEL_KEY, "left_semi"), M.MODEL_KEY)
+    results = M.score(newer, matrices).groupBy(*M.MODEL_KEY).agg(
+        F.count("*").alias("n_eval"), F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy")
+    )
+    usable.join(results, M.MODEL_KEY, "left").fillna(0, ["n_eval"]).write.parquet(f"{out_root}/comparison")
+    current = F.max(F.struct("trained_at", "version", "accuracy"))
+    best = F.max(F.struct("accuracy", "trained_at", "version", "model_path"))
+    chosen = spark.read.parquet(f"{out_root}/comparison").groupBy("target_id").agg(
+        F.max("n_eval").alias("n_eval"), current.alias("current"), best.alias("best")
+    )
+    chosen.select("target_id", "best.version", "best.model_path").write.parquet(f"{out_root}/serving")
+    return chosen.select(
+        "target_id", "n_eval",
+        F.col("current.version").alias("current_version"), F.col("current.accuracy").alias("current_accuracy"),
+        F.col("best.version").alias("best_version"), F.col("best.accuracy").alias("best_accuracy"),
+        (F.col("best.version") != F.col("current.version")).alias("switched"),
+    )

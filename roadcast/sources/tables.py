@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadcast.session import ensure_utc
+from roadcast.session import ensure_settings
 
 TABLES = (
     "traffic_records",
@@ -23,5 +23,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; the session is switched to UTC first."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     return spark.read.parquet(table_path(data_dir, name))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadcast.operators import buckets as B
 from roadcast.operators import records as R
 from roadcast.schemas import TRAFFIC_RECORDS
-from roadcast.session import ensure_utc
+from roadcast.session import ensure_settings
 from roadcast.sources import bucket_store as store
 from roadcast.sources.batches import read_batches, write_batch
 from roadcast.sources.files import is_directory
@@ -38,7 +38,7 @@ def read_records_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Broker records as a stream: a Kafka topic (``kafka_options``) or Parquet files under ``path``."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     if kafka_options is not None:
         raw = spark.readStream.format("kafka").options(**kafka_options).load()
         return raw.select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadcast.operators import records as R
 from roadcast.schemas import TRAFFIC_RECORDS
+from roadcast.session import ensure_settings
 
 T0 = dt.datetime(2026, 3, 9, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -78,3 +79,19 @@ def test_canonical_round_trip(spark):
     again = messages.select(*R.RECORD_KEY, F.lit(T0).alias("kafka_ts"), F.lit(None).cast("string").alias("msg_key"), "value")
     back = R.valid_readings(again).select("kafka_offset", "monitor_id", "speed", "ts")
     assert sorted(back.collect()) == sorted(readings.select("kafka_offset", "monitor_id", "speed", "ts").collect())
+
+
+def test_odd_payloads(spark):
+    """Made-up payloads: text after the object, repeated keys, number literals, digits before a line break."""
+    ensure_settings(spark)
+    head = '{"monitor_id":"1","speed":'
+    cases = {
+        head + '4} oops}': (False, None, "not_json"), head + '4}{"x":1}': (False, None, "not_json"), head + '4}],[{}': (False, None, "not_json"),
+        head + '4},{"x":1}': (False, None, "not_json"), head + '4,"speed":5} \n': (True, "5", None), head + "7.50}": (True, "7.50", "bad_speed"),
+        head + "1e2}": (True, "1e2", "bad_speed"), head + "-0}": (True, "-0", "bad_speed"), head + "40.0}": (True, "40.0", "bad_speed"),
+        head + '"042\\n"}': (True, "042\n", "bad_speed"), head + '"042\\u2028"}': (True, "042\u2028", "bad_speed"), head + "true}": (True, "true", "bad_speed"),
+    }
+    records = _records(spark, list(cases))
+    parsed = {r.kafka_offset: (r.is_object, r.speed_text) for r in R.parse_messages(records).collect()}
+    reasons = {r.kafka_offset: r.reason for r in R.classify_records(records).collect()}
+    assert [(*parsed[i], reasons[i]) for i in range(len(cases))] == list(cases.values())
