@@ -1,14 +1,14 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles, and a document's sketch is its k smallest
-hashes. Inverted lists of neighbouring sketch values generate the pairs to look
+hashes. Inverted lists of the rarer sketch values generate the pairs to look
 at, the sketch of a pair's union estimates their similarity, and the full sets
 decide. Documents with equal sets are handled as one from the start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,9 @@ from roadcast.llm.word_hashes import BASES, Words, blocks, span_hashes
 from roadcast.llm.storage import split_by_keys, stored
 
 SKETCH = 32
-#: Lists up to this length give all their pairs; longer ones link every member to the list's first.
+#: By so many percent the estimate from two sketches may fall short; at 80 % alike, one pair in 7000 falls shorter.
+STRAY = 28
+#: Lists up to this length give all their pairs at once; longer ones only those that can still join two components.
 SHORT_LIST = 16
 
 
@@ -75,25 +77,59 @@ def _similar(percent: int):
     return run
 
 
-def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a < b) of classes (id, n_shingles, sketch) that may reach the similarity.
+def inverted_lists(classes: DataFrame, least: int) -> DataFrame:
+    """The lists (key, id, n_shingles, length) that hold every pair of classes with ``least`` percent of their sketches in common.
 
-    Sets as similar as 0.8 keep two neighbours of the common order in both
-    sketches but for one case in a billion, and always if the sketches are whole sets.
+    Two such sketches still share a value when each leaves out all but one of the values that it must share.
+    The most frequent ones are left out, so that a passage in many texts makes no list of them.
     """
-    neighbours = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("sketch") - 1, F.lit(1))),
-        lambda i: F.xxhash64(F.get("sketch", i - 1), F.get("sketch", i)),
-    )
-    postings = classes.select(F.explode(neighbours).alias("key"), "id", "n_shingles")
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min(F.struct("id", "n_shingles")).alias("first")).where("length > 1")
-    listed = postings.join(lists, "key")
+    values = classes.select(F.explode("sketch").alias("key"), "id", "n_shingles", F.size("sketch").alias("size"))
+    common = values.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    shared = values.join(common, "key").groupBy("id", "n_shingles", "size").agg(F.array_sort(F.collect_list(F.struct("length", "key"))).alias("shared"))
+    spare = F.size("shared") - F.greatest(F.ceil(F.col("size") * least / 100), F.lit(1)).cast("int")
+    listed = shared.where(spare >= 0).select("id", "n_shingles", F.explode(F.slice("shared", F.lit(1), spare + 1)).alias("of")).select("of.key", "id", "n_shingles")
+    listed = stored(listed, "listed")
+    return listed.join(listed.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"), "key")
+
+
+def _pairs(both: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a < b) of the members x and y whose numbers of shingles allow the similarity."""
+    alike = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+    return both.where((F.col("x.id") != F.col("y.id")) & alike).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def first_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """All pairs of short lists, and each member of a longer one with the list's first."""
     member = F.struct("id", "n_shingles")
-    stars = listed.where(F.col("length") > SHORT_LIST).select(F.col("first").alias("x"), member.alias("y"))
-    groups = listed.where(F.col("length") <= SHORT_LIST).groupBy("key").agg(F.sort_array(F.collect_list(member)).alias("all"))
+    long = lists.where(F.col("length") > SHORT_LIST)
+    stars = long.join(long.groupBy("key").agg(F.min(member).alias("x")), "key").select("x", member.alias("y"))
+    groups = lists.where(F.col("length") <= SHORT_LIST).groupBy("key").agg(F.sort_array(F.collect_list(member)).alias("all"))
     short = groups.select(F.posexplode("all").alias("at", "x"), "all").select("x", F.explode(F.expr("slice(all, at + 2, size(all))")).alias("y"))
-    alike = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
-    return stars.union(short).where((F.col("x.id") < F.col("y.id")) & alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return _pairs(stars.union(short), percent)
+
+
+def _link_long_lists(lists: DataFrame, components: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``components`` after all pairs of long lists that could still join two components.
+
+    In each round some members of a list are compared with all others outside their own component, and are then done.
+    A list is done when the members left are in one component. Rounds take eight times as many members as the one before.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(2**31)) / 2**31 * F.col("length")
+    left = lists.where(F.col("length") > SHORT_LIST).withColumn("place", place)
+    done, upto = 0, 8
+    while True:
+        labelled = left.where(F.col("place") >= done).join(components.withColumnRenamed("node", "id"), "id", "left")
+        labelled = stored(labelled.withColumn("component", F.coalesce("component", "id")), "labelled")
+        several = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        labelled = stored(labelled.join(several.select("key"), "key"), "open-lists")
+        if labelled.isEmpty():
+            return components
+        member = F.struct("id", "n_shingles", "component")
+        both = labelled.where(F.col("place") < upto).select("key", member.alias("x")).join(labelled.select("key", member.alias("y")), "key")
+        links = stored(linked(_pairs(both.where("x.component != y.component"), percent)), "further-links")
+        if not links.isEmpty():
+            components = connected_components(components.toDF("a", "b").union(links))
+        left, done, upto = labelled.drop("component"), upto, 8 * upto
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,20 +147,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     classes = stored(classes, "sketch-classes")
 
     by_id = classes.select(F.col("class").alias("id"), "n_shingles", "sketch")
-    pairs = candidate_pairs(by_id, percent)
     a, b = (by_id.select(F.col("id").alias(x), F.col("sketch").alias(f"of_{x}")) for x in "ab")
     union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect("union", F.array_intersect("of_a", "of_b"))) / F.size("union")
-    # The estimate strays by 0.07 at 32 values; four times that is left to the full sets.
-    likely = pairs.join(a, "a").join(b, "b").withColumn("union", union).where(estimate >= percent / 100 - 0.28).select("a", "b")
-    likely = stored(likely, "likely-pairs")
-
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    wanted = stored(wanted, "paired")
-    sets = split_by_keys(texts, wanted, "id")[0].join(wanted, "id").mapInArrow(_full_sets(size), f"id {kind}, shingles binary")
-    checked = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
-    links = checked.mapInArrow(_similar(percent), f"a {kind}, b {kind}")
-    components = connected_components(links)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = pairs.join(a, "a").join(b, "b").withColumn("union", union).where(100 * estimate >= percent - STRAY).select("a", "b")
+        likely = stored(likely, "likely-pairs")
+        wanted = stored(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "paired")
+        sets = split_by_keys(texts, wanted, "id")[0].join(wanted, "id").mapInArrow(_full_sets(size), f"id {kind}, shingles binary")
+        checked = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+        return checked.mapInArrow(_similar(percent), f"a {kind}, b {kind}")
+
+    lists = stored(inverted_lists(by_id, percent - STRAY), "lists")
+    components = connected_components(linked(first_pairs(lists, percent)))
+    components = _link_long_lists(lists, components, percent, linked)
     found = classes.join(components.withColumnRenamed("node", "class"), "class", "left").select(*same, F.coalesce("component", "class").alias("component_id"))
     return (
         sketches.join(found, same, "left")

@@ -1,4 +1,6 @@
+import itertools
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -100,6 +102,26 @@ def test_near_duplicates_are_those_of_comparing_all_pairs(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_are_grouped_as_by_comparing_all_pairs(spark):
+    # Made-up words: one text of 300, copied with four words changed in each copy, so that most pairs are less than 80 % alike.
+    dice = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+    texts = {}
+    for i in range(100):
+        words = list(base)
+        for at in dice.sample(range(300), 4):
+            words[at] = f"x{i}y{at}"
+        texts[i] = " ".join(words)
+    sets = [{tuple(words[at : at + 5]) for at in range(296)} for words in map(str.split, texts.values())]
+    groups = list(range(100))
+    for i, j in itertools.combinations(range(100), 2):
+        if groups[i] != groups[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            low, high = sorted((groups[i], groups[j]))
+            groups = [low if group == high else group for group in groups]
+    rows = near_dedup.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(groups))
+
+
 def test_language_is_found_on_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
     model = language_id.fit_language_model(docs.where("doc_id % 4 != 2"))
