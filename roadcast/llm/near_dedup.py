@@ -20,8 +20,8 @@ from roadcast.llm.word_hashes import BASES, Words, blocks, span_hashes
 from roadcast.llm.storage import split_by_keys, stored
 
 SKETCH = 32
-#: By so many percent the estimate from two sketches may fall short; at 80 % alike, one pair in 7000 falls shorter.
-STRAY = 28
+#: By so many percent the estimate from two sketches may fall short; at 80 % alike, one pair in five million falls shorter.
+STRAY = 40
 #: Lists up to this length give all their pairs at once; longer ones only those that can still join two components.
 SHORT_LIST = 16
 
