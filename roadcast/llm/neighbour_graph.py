@@ -5,7 +5,7 @@ each other. NN-descent then improves it: each node compares its neighbours, in
 both directions, with one another, for a neighbour's neighbour is likely a
 neighbour. Queries walk the graph: in each round they join their nearest nodes
 that are not yet expanded with the neighbours of these, and keep the best found.
-The walk compares vectors of one byte a component; the answers are ranked by their exact distances.
+The walk compares vectors of one byte a component and a scale each; the answers are ranked by their exact distances.
 """
 
 from __future__ import annotations
@@ -30,14 +30,15 @@ DESCENTS = 1
 
 
 def _codes(column: pa.BinaryArray) -> np.ndarray:
-    """Codes of one length as the rows of a matrix."""
+    """The vectors that codes of one length stand for, as the rows of a matrix: a code is a scale and one byte a component."""
     places = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(column.buffers()[2], np.int8)[places[0] : places[-1]].reshape(len(column), -1).astype(np.float32)
+    whole = np.frombuffer(column.buffers()[2], np.int8)[places[0] : places[-1]].reshape(len(column), -1)
+    return whole[:, 8:] * np.ascontiguousarray(whole[:, :8]).view(np.float64)
 
 
 def _edges(left, right, distance) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.asarray(left, np.int64)), pa.array(np.asarray(right, np.int64)), pa.array(np.asarray(distance, np.float32))], ["node", "near", "distance"]
+        [pa.array(np.asarray(left, np.int64)), pa.array(np.asarray(right, np.int64)), pa.array(np.asarray(distance, np.float64))], ["node", "near", "distance"]
     )
 
 
@@ -70,7 +71,7 @@ def _first_edges(vectors: DataFrame, seed: int) -> DataFrame:
 
     placed = vectors.mapInArrow(place, "id bigint, code binary, place bigint")
     ordered = placed.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
-    return ordered.mapInArrow(link, "node bigint, near bigint, distance float")
+    return ordered.mapInArrow(link, "node bigint, near bigint, distance double")
 
 
 def _best(edges: DataFrame, node: str, k: int) -> DataFrame:
@@ -96,7 +97,7 @@ def build_graph(vectors: DataFrame, seed: int = 0) -> DataFrame:
                 yield _nearest(near.field("near").to_numpy(), _codes(near.field("code")), 4)
 
     for _ in range(DESCENTS):
-        found = _around(edges, vectors).mapInArrow(compare, "node bigint, near bigint, distance float")
+        found = _around(edges, vectors).mapInArrow(compare, "node bigint, near bigint, distance double")
         edges = stored(_best(edges.union(found).distinct(), "node", DEGREE), "edges")
     return _around(edges, vectors)
 
@@ -108,17 +109,17 @@ def _walk(spark: SparkSession, graph: DataFrame, asked: DataFrame, beam: int) ->
         for batch in batches:
             for query, code, reach, around in zip(*batch.columns):
                 near = around.values
-                distance = ((_codes(near.field("code")) - np.frombuffer(code.as_buffer(), np.int8).astype(np.float32)) ** 2).sum(axis=1)
+                distance = ((_codes(near.field("code")) - _codes(pa.array([code.as_py()], pa.binary()))) ** 2).sum(axis=1)
                 closer = distance < reach.as_py()
                 yield _edges([query.as_py()] * int(closer.sum()), near.field("near").to_numpy()[closer], distance[closer])
 
-    found = asked.select(F.col("id").alias("query"), F.col("id").alias("near"), F.lit(0.0).cast("float").alias("distance"), F.lit(False).alias("expanded"))
+    found = asked.select(F.col("id").alias("query"), F.col("id").alias("near"), F.lit(0.0).alias("distance"), F.lit(False).alias("expanded"))
     order = Window.partitionBy("query").orderBy("distance", "near")
     while True:
         full = found.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("reach"))
-        reach = full.select("query", F.when(F.col("n") >= beam, F.col("reach")).otherwise(F.lit(float("inf"))).cast("float").alias("reach"))
+        reach = full.select("query", F.when(F.col("n") >= beam, F.col("reach")).otherwise(F.lit(float("inf"))).alias("reach"))
         front = found.where("not expanded").select("query", F.col("near").alias("node")).join(reach, "query").join(asked.toDF("query", "code"), "query")
-        seen = front.join(graph, "node").select("query", "code", "reach", "around").mapInArrow(look, "node bigint, near bigint, distance float")
+        seen = front.join(graph, "node").select("query", "code", "reach", "around").mapInArrow(look, "node bigint, near bigint, distance double")
         every = found.withColumn("expanded", F.lit(True)).union(seen.select("node", "near", "distance", F.lit(False)))
         merged = every.groupBy("query", "near").agg(F.min("distance").alias("distance"), F.max("expanded").alias("expanded"))
         found = merged.withColumn("n", F.row_number().over(order)).where(F.col("n") <= beam).drop("n")
@@ -143,7 +144,7 @@ def nearest_neighbours(
         F.col(id_col).alias("id"), F.transform(vector_col, lambda x: x.cast("double") + 0.0).alias("v"), F.expr(is_query).alias("asks")
     )
     rows = stored(rows.dropDuplicates(["id"]), "vectors")
-    common = rows.groupBy(F.size("v").alias("dim")).agg(F.count("*").alias("n"), F.max(F.array_max(F.transform("v", F.abs))).alias("largest")).orderBy(F.desc("n"), "dim").first()
+    common = rows.groupBy(F.size("v").alias("dim")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "dim").first()
     if common is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     rows = rows.where(F.size("v") == common.dim)
@@ -151,7 +152,8 @@ def nearest_neighbours(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
-            codes = np.round(values / common.largest * 127).astype(np.int8)
+            scales = np.abs(values).max(axis=1, keepdims=True) / 127
+            codes = np.hstack([scales.view(np.int8), np.round(values / scales).astype(np.int8)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([code.tobytes() for code in codes], pa.binary())], ["id", "code"])
 
     # Of equal vectors the smallest id is the node; a query needs no more than the k + 1 smallest ids of each node.

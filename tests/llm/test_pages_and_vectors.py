@@ -67,3 +67,11 @@ def test_graph_search_finds_nearest_vectors(spark):
         assert all(abs(score - math.dist(rows[q], rows[i])) < 1e-9 for score, i in own) and own == sorted(own)
         hits += len({i for _, i in near} & {i for _, i in own})
     assert hits >= 63 and len(found) == 70
+
+
+def test_one_long_vector_does_not_hide_the_others_neighbours(spark):
+    rows = vectors(3000) | {5000: [2000.0] * 8}
+    table = spark.createDataFrame([*rows.items()], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest_neighbours(table, "vec_id % 500 = 0 and vec_id < 3000", k=10, beam=50).collect()
+    hits = sum(r.vec_id in sorted((i for i in rows if i != r.query_id), key=lambda i: math.dist(rows[r.query_id], rows[i]))[:10] for r in found)
+    assert hits >= 54 and len(found) == 60
