@@ -3,7 +3,7 @@
 The graph starts from blocks of vectors that several random orders put next to
 each other. NN-descent then improves it: each node compares its neighbours, in
 both directions, with one another, for a neighbour's neighbour is likely a
-neighbour. Queries walk the graph: in each round they join their nearest nodes
+neighbour. This goes on until few edges change. Queries walk the graph: in each round they join their nearest nodes
 that are not yet expanded with the neighbours of these, and keep the best found.
 The walk compares vectors of one byte a component and a scale each; the answers are ranked by their exact distances.
 """
@@ -25,8 +25,10 @@ from roadcast.llm.vectors import finite
 DEGREE = 16
 ORDERS = 4
 BLOCK = 512
-PLANES = 12
-DESCENTS = 1
+#: Vectors in a cell between the random planes, on average.
+CELL = 32
+#: The graph is done when a round of NN-descent changes a smaller share of its edges.
+SETTLED = 0.01
 
 
 def _codes(column: pa.BinaryArray) -> np.ndarray:
@@ -54,12 +56,13 @@ def _nearest(ids: np.ndarray, codes: np.ndarray, k: int) -> pa.RecordBatch:
 
 def _first_edges(vectors: DataFrame, seed: int) -> DataFrame:
     """Neighbours within blocks of vectors that lie on the same sides of random planes."""
+    planes = max(1, (vectors.count() // CELL).bit_length())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = _codes(batch.column(1))
-            side = np.stack([codes @ np.random.default_rng([seed, n]).standard_normal((codes.shape[1], PLANES)) > 0 for n in range(ORDERS)], 1)
-            places = (side @ (1 << np.arange(PLANES)[::-1])).astype(np.int64) + (np.arange(ORDERS) << PLANES)
+            side = np.stack([codes @ np.random.default_rng([seed, n]).standard_normal((codes.shape[1], planes)) > 0 for n in range(ORDERS)], 1)
+            places = (side @ (1 << np.arange(planes)[::-1])).astype(np.int64) + (np.arange(ORDERS) << planes)
             for n in range(ORDERS):
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places[:, n])], ["id", "code", "place"])
 
@@ -79,16 +82,19 @@ def _best(edges: DataFrame, node: str, k: int) -> DataFrame:
     return edges.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).drop("n")
 
 
-def _around(edges: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each node with its neighbours in both directions and their vectors: (node, around)."""
-    back = _best(edges, "near", DEGREE).select(F.col("near").alias("node"), F.col("node").alias("near"))
-    both = edges.select("node", "near").union(back).distinct()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each node's neighbours and the nearest of those that it is a neighbour of: (node, near, fresh)."""
+    back = _best(edges, "near", DEGREE).select(F.col("near").alias("node"), F.col("node").alias("near"), "fresh")
+    return edges.select("node", "near", "fresh").union(back).groupBy("node", "near").agg(F.max("fresh").alias("fresh"))
+
+
+def _around(both: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each node with its neighbours and their vectors: (node, around)."""
     return both.join(vectors.toDF("near", "code"), "near").groupBy("node").agg(F.collect_list(F.struct("near", "code")).alias("around"))
 
 
 def build_graph(vectors: DataFrame, seed: int = 0) -> DataFrame:
     """The neighbour graph of ``vectors`` (id, code), as (node, around)."""
-    edges = stored(_best(_first_edges(vectors, seed).distinct(), "node", DEGREE), "first-edges")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,10 +102,18 @@ def build_graph(vectors: DataFrame, seed: int = 0) -> DataFrame:
                 near = around.values
                 yield _nearest(near.field("near").to_numpy(), _codes(near.field("code")), 4)
 
-    for _ in range(DESCENTS):
-        found = _around(edges, vectors).mapInArrow(compare, "node bigint, near bigint, distance double")
-        edges = stored(_best(edges.union(found).distinct(), "node", DEGREE), "edges")
-    return _around(edges, vectors)
+    def nearest(edges: DataFrame) -> DataFrame:
+        once = edges.groupBy("node", "near").agg(F.min("distance").alias("distance"), F.min("fresh").alias("fresh"))
+        return stored(_best(once, "node", DEGREE), "edges")
+
+    edges = nearest(_first_edges(vectors, seed).withColumn("fresh", F.lit(True)))
+    while (edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) >= SETTLED:
+        both = stored(_both_ways(edges), "both-ways")
+        # Neighbours that were all there in the round before have been compared.
+        changed = both.join(both.where("fresh").select("node").distinct(), "node", "left_semi")
+        found = _around(changed, vectors).mapInArrow(compare, "node bigint, near bigint, distance double")
+        edges = nearest(edges.withColumn("fresh", F.lit(False)).union(found.withColumn("fresh", F.lit(True))))
+    return _around(_both_ways(edges), vectors)
 
 
 def _walk(spark: SparkSession, graph: DataFrame, asked: DataFrame, beam: int) -> DataFrame:

@@ -2,6 +2,8 @@ import base64
 import hashlib
 import math
 
+import numpy as np
+
 from roadcast.llm import html_template, inner_products, neighbour_graph, warc
 from roadcast.session import fresh_path
 
@@ -75,3 +77,16 @@ def test_one_long_vector_does_not_hide_the_others_neighbours(spark):
     found = neighbour_graph.nearest_neighbours(table, "vec_id % 500 = 0 and vec_id < 3000", k=10, beam=50).collect()
     hits = sum(r.vec_id in sorted((i for i in rows if i != r.query_id), key=lambda i: math.dist(rows[r.query_id], rows[i]))[:10] for r in found)
     assert hits >= 54 and len(found) == 60
+
+
+def test_graph_links_nearest_vectors_far_apart_in_the_first_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BLOCK", 20)  # so that the first blocks hold a small share of all pairs
+    values = np.random.default_rng(3).integers(-127, 128, (3000, 12)).astype(np.int8)
+    codes = [(i, bytearray(np.float64(1).tobytes() + v.tobytes())) for i, v in enumerate(values)]
+    graph = neighbour_graph.build_graph(spark.createDataFrame(codes, "id long, code binary")).selectExpr("node", "around.near as near").collect()
+    near = {r.node: set(r.near) for r in graph}
+    hits = 0
+    for i in range(0, 3000, 30):
+        distance = ((values.astype(float) - values[i]) ** 2).sum(axis=1)
+        hits += len(near[i] & set(np.argsort(distance)[1:11].tolist()))
+    assert hits >= 900
