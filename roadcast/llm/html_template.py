@@ -33,14 +33,17 @@ MARKUP = re.compile(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that hold no part of an article, and words in class, id or role that mark such parts.
-OUTSIDE = set("nav header footer aside form menu dialog head".split())
+#: Elements that hold no part of an article, and names in class, id or role that mark such parts: "nav-menu", but not "no-sidebar".
+#: A form can be around the whole page, so it is none of them.
+OUTSIDE = set("nav header footer aside menu dialog head".split())
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navigation|navbar|menu|breadcrumbs?|header|masthead|footer|sidebar|"
-    r"comments?|respond|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|related|share|sharing|social|widget|complementary|contentinfo)(?:$|[\s_-])",
+    r"(?<!\S)(?:(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navigation|navbar|menu|breadcrumbs?|header|masthead|footer|sidebar|"
+    r"comments?|respond|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|related|share|sharing|social|widget|complementary|contentinfo)(?:[_-]+(?=\w)|(?!\S)))+(?!\S)",
     re.I,
 )
 LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Elements that no label makes page furniture.
+ARTICLE = set("html body main article".split())
 #: Elements that can hold a whole article.
 CONTAINERS = set("html body main article section div table tbody tr td center".split())
 #: A block element of these kinds ends an open one of the same kind or a paragraph.
@@ -81,7 +84,7 @@ def blocks(page: str, tags: Counter | None = None) -> Iterator[tuple[str, str]]:
         if tag not in VOID and not attributes.endswith("/"):
             label = " ".join(filter(None, (x for groups in LABEL.findall(attributes) for x in groups))) if attributes else ""
             path = f"{stack[-1][1] if stack else ''}/{tag}" + (f".{label.replace('/', '_')}" if label else "")
-            furniture = bool(stack and stack[-1][2]) or tag in OUTSIDE or bool(label and MARKS.search(label))
+            furniture = bool(stack and stack[-1][2]) or tag in OUTSIDE or bool(label and tag not in ARTICLE and MARKS.search(label))
             stack.append((tag, path, furniture))
             if tags is not None and not furniture and tag in CONTAINERS:
                 tags[path] += 1

@@ -90,3 +90,13 @@ def test_graph_links_nearest_vectors_far_apart_in_the_first_blocks(spark, monkey
         distance = ((values.astype(float) - values[i]) ** 2).sum(axis=1)
         hits += len(near[i] & set(np.argsort(distance)[1:11].tolist()))
     assert hits >= 900
+
+
+def test_labels_that_only_mention_furniture_keep_the_article():
+    pages = [
+        "<body class='home right-sidebar'><p>one</p><div class='nav-menu'>menu</div></body>",
+        "<div class='content no-sidebar'><p>two</p></div><div class='box comments'>me too</div>",
+        "<article class='post has-comments'>three</article>",
+        "<form action='/'><main id=header><p>four</p></main></form>",
+    ]
+    assert [html_template.main_text(page, None, set()) for page in pages] == ["one", "two", "three", "four"]
