@@ -105,6 +105,8 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts: Counter = Counter()
             for path, text in blocks(page, tags):
                 texts[path, text] += 1
+            if not texts:
+                continue  # an empty page says nothing about the template
             for path, n in tags.items():
                 row = rows.setdefault((host, path, None), [0, 0, 0])
                 row[0] += number * n

@@ -100,3 +100,10 @@ def test_labels_that_only_mention_furniture_keep_the_article():
         "<form action='/'><main id=header><p>four</p></main></form>",
     ]
     assert [html_template.main_text(page, None, set()) for page in pages] == ["one", "two", "three", "four"]
+
+
+def test_empty_pages_leave_the_hosts_template(spark):
+    pages = [f"<body><div>Site name</div><div class=text><p>Article {i}</p></div></body>" for i in range(6)] + [None, "", "<p></p>"]
+    rows = [(i, f"http://host.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Article {i}" for i in range(6)} | {6: "", 7: "", 8: ""}
