@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm import byte_bpe, html_template, inner_products, language_id, mixing, near_dedup, neighbour_graph, substring_dedup, token_counts, warc
+from roadcast.llm import byte_bpe, html_template, inner_products, language_id, mixing, near_dedup, neighbour_graph, private_data
+from roadcast.llm import source_divergence as divergence
+from roadcast.llm import substring_dedup, token_counts, vector_codes, warc
 from roadcast.session import fresh_path
 from roadcast.sources.tables import read_table
 
@@ -85,3 +87,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, and which exceed a context of 4096 tokens."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"), limit=4096)
+
+
+def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents: counts by pattern, a digest of what the patterns found, and all spans with those of the tagger."""
+    tagger = private_data.fit_tagger(private_data.shipped_examples(spark))
+    found = private_data.find_private_data(read_table(spark, data_dir, "documents"), tagger)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in private_data.PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("found"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all embeddings to four bytes each, and sum what the codes lose by label."""
+    return vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each source of a language differ from the other sources', and which terms set it apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
