@@ -94,7 +94,7 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger = private_data.fit_tagger(private_data.shipped_examples(spark))
     found = private_data.find_private_data(read_table(spark, data_dir, "documents"), tagger)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in private_data.PATTERN_KINDS]
+    counts = [F.expr(f"CAST(size(filter(found, s -> s.kind = '{kind}')) AS BIGINT) AS n_{kind}") for kind in private_data.PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("found"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 

@@ -1,5 +1,6 @@
 """Personal data: patterns against their regular expressions, the random field against all labelings. People and numbers are made up."""
 
+import hashlib
 import itertools
 import re
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from roadcast.llm import private_data as P
+from roadcast.llm import queries as Q
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +106,12 @@ def test_a_field_without_examples_finds_nothing(spark):
     model = P.fit_tagger(spark.createDataFrame([(None,), ("",)], "marked string"))
     table = spark.createDataFrame([(1, "My name is Erika Sandberg")], "doc_id bigint, text string")
     assert P.find_private_data(table, model).first().spans == []
+
+
+def test_counts_and_digests_of_documents(spark, scratch):
+    texts = [(1, "a@b.com 1.2.3.4 4111111111111111 +1 (555) 555-0100 My name is Erika Sandberg."), (2, None), (3, "nothing")]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {row.doc_id: row for row in Q.private_documents(spark, scratch).collect()}
+    base = "email:0:7,ip:8:15,card:16:32,phone:33:50"
+    assert found[1][1:] == (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},name:62:76")
+    assert found[2][1:] == found[3][1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
