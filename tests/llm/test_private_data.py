@@ -109,9 +109,9 @@ def test_a_field_without_examples_finds_nothing(spark):
 
 
 def test_counts_and_digests_of_documents(spark, scratch):
-    texts = [(1, "a@b.com 1.2.3.4 4111111111111111 +1 (555) 555-0100 My name is Erika Sandberg."), (2, None), (3, "nothing")]
+    texts = [(1, "a@b.com 1.2.3.4, 4111111111111111 +1 (555) 555-0100 My name is Erika Sandberg."), (2, None), (3, "nothing")]
     spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
     found = {row.doc_id: row for row in Q.private_documents(spark, scratch).collect()}
-    base = "email:0:7,ip:8:15,card:16:32,phone:33:50"
-    assert found[1][1:] == (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},name:62:76")
+    base = "email:0:7,ip:8:15,card:17:33,phone:34:51"
+    assert found[1][1:] == (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},name:63:77")
     assert found[2][1:] == found[3][1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
