@@ -41,6 +41,7 @@ from roadcast.sources.kv_store import kv_export_files
 from roadcast.sources.tables import table_path
 from roadcast.sources import bucket_store as BS
 from roadcast.streaming import jobs as J
+from roadcast.streaming import live as Lv
 
 # ---------------------------------------------------------------- records
 
@@ -122,6 +123,16 @@ def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_message_rate(spark, f"{out}/updates")
 
 
+def stream_congestion_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the records through live forecasting and reads the forecasts as they stand at the end."""
+    inp, out = Inputs(spark, data_dir), fresh_path(spark, "live_forecasts")
+    stream = J.read_records_stream(spark, table_path(data_dir, "traffic_records"))
+    Lv.run_live_forecasts(
+        stream, inp.links, inp.versions, inp.weights, f"{out}/forecasts", f"{out}/checkpoint", available_now=True
+    ).awaitTermination()
+    return Lv.read_live_forecasts(spark, f"{out}/forecasts")
+
+
 def stream_minute_totals_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "watermarked")
     stream = J.read_records_stream(spark, table_path(data_dir, "traffic_records"))

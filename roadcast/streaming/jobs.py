@@ -1,10 +1,9 @@
 """Continuous jobs: ingest, quarantine, raw landing, throughput, republishing.
 
 Every job reads the records with a declared schema and counts each record once,
-however late it or a copy of it arrives. The keys of written records are kept
-beside the checkpoint by arrival hour; copies share their arrival time, so a batch is only
-compared with the hours that it holds itself. Outputs are batch tables, in which
-a replayed batch appears once. A restart resumes from the checkpoint.
+however late it or a copy of it arrives; the stream's state tells which offsets
+have been seen. Outputs are batch tables, in which a replayed batch appears once.
+A restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from roadcast.session import ensure_settings
 from roadcast.sources import bucket_store as store
 from roadcast.sources.batches import read_batches, write_batch
 from roadcast.sources.files import is_directory
+from roadcast.streaming.deliveries import new_records
+from roadcast.streaming.triggers import start
 
-KEY_SCHEMA = "kafka_partition int, kafka_offset bigint, arrival_hour int"
 REJECT_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string, reason string"
 MESSAGE_SCHEMA = "kafka_partition int, kafka_offset bigint, value string"
 LANDED_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, msg_key string, value string, arrival_date date"
@@ -58,41 +58,23 @@ def read_records_stream(
     return reader.parquet(path)
 
 
-def first_deliveries(batch: DataFrame, keys_root: str, batch_id: int) -> DataFrame:
-    """The batch's records that no earlier batch has written, each once."""
-    hour = F.date_format("kafka_ts", "yyyyMMddHH").cast("int")
-    rows = batch.dropDuplicates(R.RECORD_KEY).withColumn("arrival_hour", hour)
-    hours = [row.arrival_hour for row in batch.select(hour.alias("arrival_hour")).distinct().collect()]
-    written = read_batches(batch.sparkSession, keys_root, KEY_SCHEMA)
-    written = written.filter((F.col("batch") < batch_id) & F.col("arrival_hour").isin(hours))
-    return rows.join(written, [*R.RECORD_KEY, "arrival_hour"], "left_anti")
-
-
-def _write_each_once(
+def _write_new(
     stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, trigger_interval: str
 ) -> StreamingQuery:
-    """Call ``write`` with the new records of each batch, and note their keys when it is done."""
-    keys_root = f"{checkpoint.rstrip('/')}-keys"
+    """Call ``write`` with the new records of each batch."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, keys_root, batch_id).persist()
-        write(fresh.drop("arrival_hour"), batch_id)
-        write_batch(fresh.select(*R.RECORD_KEY, "arrival_hour"), keys_root, batch_id, ["arrival_hour"])
-        fresh.unpersist()
+        batch.persist()  # a job may write several tables from one batch
+        write(batch, batch_id)
+        batch.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now, trigger_interval)
+    return start(new_records(stream).writeStream.foreachBatch(per_batch), checkpoint, available_now, trigger_interval)
 
 
 def _classified(stream: DataFrame) -> DataFrame:
     return R.classify_records(stream, dedupe=False)
 
 
-def _start(writer, checkpoint: str, available_now: bool, trigger_interval: str) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.start()
-
-
 def run_ingest(
     stream: DataFrame,
     store_root: str,
@@ -107,7 +89,7 @@ def run_ingest(
         write_batch(R.rejects_only(records), quarantine_root, batch_id)
         store.write_delta(B.minute_totals(R.readings_only(records)), store_root, batch_id, "bucket_ts")
 
-    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)
+    return _write_new(_classified(stream), write, checkpoint, available_now, trigger_interval)
 
 
 def read_buckets(spark: SparkSession, store_root: str) -> DataFrame:
@@ -145,7 +127,7 @@ def run_sliding_ingest(
         windows = B.sliding_window_totals(R.readings_only(records), size, slide)
         store.write_delta(windows, store_root, batch_id, "window_end")
 
-    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)
+    return _write_new(_classified(stream), write, checkpoint, available_now, trigger_interval)
 
 
 def read_last_windows(spark: SparkSession, store_root: str) -> DataFrame:
@@ -162,7 +144,7 @@ def run_quarantine(
     def write(records: DataFrame, batch_id: int) -> None:
         write_batch(R.rejects_only(records), quarantine_path, batch_id)
 
-    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)
+    return _write_new(_classified(stream), write, checkpoint, available_now, trigger_interval)
 
 
 def run_raw_landing(
@@ -174,7 +156,7 @@ def run_raw_landing(
     def write(records: DataFrame, batch_id: int) -> None:
         write_batch(records.withColumn("arrival_date", F.to_date("kafka_ts")), table_path, batch_id, ["arrival_date"])
 
-    return _write_each_once(stream, write, checkpoint, available_now, trigger_interval)
+    return _write_new(stream, write, checkpoint, available_now, trigger_interval)
 
 
 def run_message_rate(
@@ -197,7 +179,7 @@ def run_message_rate(
         write_batch(batch, out_root, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(per_batch)
-    return _start(writer, checkpoint, available_now, trigger_interval)
+    return start(writer, checkpoint, available_now, trigger_interval)
 
 
 def read_message_rate(spark: SparkSession, out_root: str) -> DataFrame:
@@ -227,7 +209,7 @@ def run_watermarked_minutes(
         .select("monitor_id", F.col("w.start").alias("bucket_ts"), "speed_sum", "vehicle_count")
     )
     writer = totals.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, trigger_interval)
+    return start(writer, checkpoint, available_now, trigger_interval)
 
 
 def run_republish(
@@ -245,4 +227,4 @@ def run_republish(
         key = F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
         messages.select(key.alias("key"), "value").write.format("kafka").options(**kafka_options).save()
 
-    return _write_each_once(_classified(stream), write, checkpoint, available_now, trigger_interval)
+    return _write_new(_classified(stream), write, checkpoint, available_now, trigger_interval)

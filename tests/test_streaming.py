@@ -5,12 +5,16 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadcast.operators import buckets as B
+from roadcast.operators import features as Fe
+from roadcast.operators import models as M
 from roadcast.operators import records as R
 from roadcast.sources import bucket_store as store
 from roadcast.sources.tables import read_table
 from roadcast.streaming import jobs as J
+from roadcast.streaming import live as Lv
 
 
 def _split_files(src: str, folder: str, n: int, order: list | str = "kafka_ts") -> list[str]:
@@ -96,3 +100,20 @@ def test_unfinished_attempt_is_not_read_and_compaction_ignores_newer_batches(spa
     assert store.compact(spark, root, ["monitor_id", "bucket_ts"], schema) == 1
     monkeypatch.undo()
     assert total() == [20]
+
+
+@pytest.mark.parametrize("order", [[("kafka_partition", "ascending"), ("kafka_ts", "ascending")], [("kafka_ts", "descending")]])
+def test_live_forecasts_equal_batch_for_any_order_and_after_a_restart(spark, sf_small, scratch, order):
+    parts = _split_files(f"{sf_small}/traffic_records.parquet", scratch, 3, order)
+    inbox, root = f"{scratch}/inbox", f"{scratch}/out"
+    links, versions, weights = (read_table(spark, sf_small, name) for name in ("monitor_links", "model_versions", "model_weights"))
+    for some in (parts[:1], parts[1:]):
+        _stage(some, inbox)
+        stream = J.read_records_stream(spark, inbox, max_files_per_trigger=1)
+        Lv.run_live_forecasts(stream, links, versions, weights, f"{root}/live", f"{root}/chk", available_now=True).awaitTermination()
+    series = B.minute_congestion(B.minute_totals(R.valid_readings(read_table(spark, sf_small, "traffic_records"))))
+    fed = Fe.neighbor_series(links, series).select("target_id", "bucket_ts", F.explode(F.sequence(F.lit(1), F.lit(3))).alias("ahead"))
+    asks = fed.select("target_id", F.expr("bucket_ts + make_dt_interval(0, 0, ahead)").alias("anchor_ts")).distinct()
+    scored = M.score(Fe.feature_vectors(asks, links, series), M.serving_models(versions, weights))
+    want = sorted(scored.selectExpr("target_id", "anchor_ts", "version", "prediction", "prediction >= 4").collect())
+    assert want and sorted(Lv.read_live_forecasts(spark, f"{root}/live").collect()) == want
