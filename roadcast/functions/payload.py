@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 SPEED_DIGITS = r"\A[0-9]{1,9}\z"
+# A text in quotes, unless it is the name of a speed field.
+_TEXTS = r'("speed"(?=[ \t\r\n]*:))|"(?:[^"\\]|\\.)*+"'
+# An object or array that holds no other one.
+_INNERMOST = r"[{\[][^{}\[\]]*+[}\]]"
 # A number literal of the speed field, as it stands in the payload.
 SPEED_LITERAL = r'"speed"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'
 
@@ -40,6 +44,14 @@ def parse_payload(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), _end_mark(value), F.lit("]")))
 
 
+def _speed_literal(value: Column) -> Column:
+    """The number of the object's own speed field as written (7.50), not that of a field inside another one."""
+    inside = F.regexp_replace(F.regexp_replace(value, _TEXTS, "$1"), r"^[^{]*\{|\}[^}]*$", "")
+    depth = F.sequence(F.lit(0), F.regexp_count(inside, F.lit(r"[{\[]")))
+    outermost = F.aggregate(depth, inside, lambda text, _: F.regexp_replace(text, _INNERMOST, ""))
+    return F.element_at(F.regexp_extract_all(outermost, F.lit(SPEED_LITERAL), F.lit(1)), -1)
+
+
 def payload_columns(value: Column) -> dict[str, Column]:
     """Expressions over the parsed payload, keyed by output name.
 
@@ -53,14 +65,13 @@ def payload_columns(value: Column) -> dict[str, Column]:
     monitor_type = _type_of(v, "$[0].monitor_id")
     speed_type = _type_of(v, "$[0].speed")
     ts_type = _type_of(v, "$[0].ts")
-    number = F.try_variant_get(v, "$[0].speed", "double")
-    literals = F.filter(F.regexp_extract_all(value, F.lit(SPEED_LITERAL), F.lit(1)), lambda x: x.try_cast("double") == number)
     speed = F.try_variant_get(v, "$[0].speed", "string")
-    is_number = speed_type.isin(INTEGER_TYPES + ["DOUBLE", "FLOAT"]) | speed_type.startswith("DECIMAL")
+    # An integer has one spelling, but for -0.
+    is_spelled = speed_type.isin(["DOUBLE", "FLOAT"]) | speed_type.startswith("DECIMAL") | (speed_type.isin(INTEGER_TYPES) & (speed == "0"))
     monitor_id = F.when(is_object & (monitor_type == "STRING"), F.try_variant_get(v, "$[0].monitor_id", "string"))
     speed_text = F.when(
         is_object & speed_type.isNotNull() & (speed_type != "VOID"),
-        F.when(is_number, F.coalesce(F.get(literals, F.size(literals) - 1), speed)).otherwise(speed),
+        F.when(is_spelled, F.coalesce(_speed_literal(value), speed)).otherwise(speed),
     )
     event_ms = F.when(is_object & ts_type.isin(INTEGER_TYPES), F.try_variant_get(v, "$[0].ts", "bigint"))
     return {

@@ -20,3 +20,11 @@ def predict(weight_matrix: Column, features: Column) -> Column:
     """The class with the highest score; the lowest class wins a tie."""
     scores = class_scores(weight_matrix, features)
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+def log_loss(weight_matrix: str, features: str, label: str) -> Column:
+    """Minus the logarithm of the probability that the model gives to the label."""
+    scores = class_scores(F.col(weight_matrix), F.col(features))
+    excess = F.transform(scores, lambda z: z - F.element_at(scores, F.col(label) + 1))
+    highest = F.array_max(excess)
+    return highest + F.log(F.aggregate(excess, F.lit(0.0), lambda total, z: total + F.exp(z - highest)))

@@ -1,90 +1,111 @@
-"""Multinomial logistic regression without intercept or penalty, fitted per group.
-
-Used inside ``applyInPandas``: Spark shuffles the training rows so that each
-target's rows meet in one task (their number is bounded by the anchors of the
-look-back, not by the volume of raw data) and this small numpy routine fits
-them. It minimises the mean log-loss with limited-memory BFGS and a
-backtracking line search that only accepts decreasing steps, starting from
-all-zero weights, so the final loss never exceeds ln(n_classes).
+"""Speed classifiers fitted by Spark ML: many targets in one fit, or each target in a fit of its own.
+
+A target's weights only meet its own examples. So one logistic regression over (target, slot) features has
+the same best weights for each target as a regression of its own, and fits a thousand targets in
+the passes that one would take. Examples weigh as much as their target has few of them, so that no target
+is fitted at the cost of another.
 """
 
 from __future__ import annotations
 
+import math
+from multiprocessing.pool import ThreadPool
+from urllib.parse import quote
+
 import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import Interaction, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadcast.functions.scoring import log_loss
+
+N_CLASSES = 11
+N_FEATURES = 15
+#: Groups of one fit; its weights, 165 a group, pass through the driver.
+GROUPS_PER_FIT = 1000
+#: Passes over the examples, at most.
+MAX_ITER = 200
+#: Examples of a task, roughly: every pass runs a task for each part.
+PART = 20_000
+#: Fits of single targets that run at a time.
+FITS_AT_A_TIME = 8
+
+
+def _estimator(max_iter: int, weight: str | None = None) -> LogisticRegression:
+    """Multinomial regression without intercept or penalty."""
+    regression = LogisticRegression(featuresCol="vector", family="multinomial", fitIntercept=False, regParam=0.0, maxIter=max_iter, tol=1e-6)
+    return regression.setWeightCol(weight) if weight else regression
+
+
+def _nominal(column, n_values: int, name: str):
+    """A column of 0 .. n_values - 1, which tells Spark ML how many values there are, also of those absent."""
+    return column.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})
+
+
+def _weight_rows(spark: SparkSession, keys: DataFrame, weights: dict[tuple, np.ndarray]) -> DataFrame:
+    rows = [(*key, c, w.tolist()) for key, matrix in weights.items() for c, w in enumerate(matrix)]
+    types = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in keys.schema)
+    return spark.createDataFrame(rows, f"{types}, speed_class int, weights array<double>")
+
+
+def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITER) -> DataFrame:
+    """One model for each group of ``keys``, up to a thousand in one fit: rows (*keys, speed_class, weights) for every class.
+
+    A group's mean log-loss is never above that of all-zero weights, which stand for it where a fit ended higher.
+    Spark ML gives no weight to a slot that is the same in all fitted rows.
+    """
+    spark = train_rows.sparkSession
+    rows = train_rows.select(*keys, "features", "label")
+    groups = sorted(rows.groupBy(*keys).agg(F.count("*").alias("n")).collect(), key=lambda row: tuple(map(str, row)))
+    weights: dict[tuple, np.ndarray] = {}
+    for start in range(0, len(groups), GROUPS_PER_FIT):
+        chunk = [tuple(row)[:-1] for row in groups[start : start + GROUPS_PER_FIT]]
+        places = [(*key, i, 1.0 / row.n) for i, (key, row) in enumerate(zip(chunk, groups[start:]))]
+        types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
+        placed = rows.join(spark.createDataFrame(places, f"{types}, place int, weight double"), keys)
+        slots = [f"slot_{i}" for i in range(N_FEATURES)]
+        columns = placed.select(
+            *keys, "features", F.col("label").alias("speed_class"), _nominal(F.col("label"), N_CLASSES, "label"), "weight",
+            _nominal(F.col("place"), len(chunk) + 1, "place"), *[F.col("features")[i].alias(slot) for i, slot in enumerate(slots)],
+        )
+        columns = VectorAssembler(inputCols=slots, outputCol="slots").transform(columns)
+        columns = Interaction(inputCols=["place", "slots"], outputCol="vector").transform(columns)
+        parts = sum(row.n for row in groups[start : start + GROUPS_PER_FIT]) // PART + 1
+        model = _estimator(max_iter, "weight").fit(columns.select("vector", "label", "weight").coalesce(parts))
+        matrix = model.coefficientMatrix.toArray().reshape(N_CLASSES, len(chunk) + 1, N_FEATURES)  # Spark ML takes a column of one value for a number
+        fitted = {key: matrix[:, i] for i, key in enumerate(chunk)}
+        losses = mean_log_loss(columns.select(*keys, "features", F.col("speed_class").alias("label")), _weight_rows(spark, rows.select(*keys), fitted), keys)
+        for row in losses.where(~(F.col("log_loss") <= math.log(N_CLASSES))).select(*keys).collect():
+            fitted[tuple(row)] = np.zeros((N_CLASSES, N_FEATURES))
+        weights |= fitted
+    return _weight_rows(spark, rows.select(*keys), weights)
+
+
+def mean_log_loss(rows: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's mean log-loss on ``rows``: (*keys, log_loss)."""
+    matrices = weights.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("speed_class", "weights"))), lambda c: c["weights"]).alias("W"))
+    return rows.join(matrices, keys).groupBy(*keys).agg(F.avg(log_loss("W", "features", "label")).alias("log_loss"))
+
+
+def model_path(root: str, target_id: str) -> str:
+    return f"{root}/{quote(target_id, safe='')}"
+
+
+def fit_apart(spark: SparkSession, rows_path: str, targets: list[str], models_root: str, max_iter: int = MAX_ITER) -> DataFrame:
+    """Fit each target on its own and save Spark ML's model of it under ``models_root``; returns the weights as saved.
+
+    ``rows_path`` holds the training rows, a folder for each target, so that a fit reads its own rows only.
+    """
+    stored = spark.read.schema("features array<double>, label int, target_id string").parquet(rows_path)
 
+    def fit(target: str) -> np.ndarray:
+        own = stored.where(F.col("target_id") == target).select(array_to_vector("features").alias("vector"), _nominal(F.col("label"), N_CLASSES, "label"))
+        _estimator(max_iter).fit(own.coalesce(1)).write().save(model_path(models_root, target))
+        return LogisticRegressionModel.load(model_path(models_root, target)).coefficientMatrix.toArray()
 
-def _loss_grad(w_flat: np.ndarray, x: np.ndarray, y: np.ndarray, n_classes: int):
-    w = w_flat.reshape(n_classes, x.shape[1])
-    z = x @ w.T
-    z_max = z.max(axis=1, keepdims=True)
-    ez = np.exp(z - z_max)
-    total = ez.sum(axis=1, keepdims=True)
-    log_norm = (np.log(total) + z_max).ravel()
-    loss = float(np.mean(log_norm - z[np.arange(len(y)), y]))
-    p = ez / total
-    p[np.arange(len(y)), y] -= 1.0
-    grad = (p.T @ x) / len(y)
-    return loss, grad.ravel()
-
-
-def fit_softmax(
-    x: np.ndarray, y: np.ndarray, n_classes: int = 11, max_iter: int = 100, tol: float = 1e-6, memory: int = 10
-) -> np.ndarray:
-    """Weights (n_classes x n_features) minimising mean log-loss; features are scaled internally."""
-    x = np.asarray(x, dtype=np.float64)
-    y = np.asarray(y, dtype=np.int64)
-    scale = x.std(axis=0)
-    scale[~np.isfinite(scale) | (scale == 0)] = 1.0
-    xs = x / scale
-    w = np.zeros(n_classes * x.shape[1])
-    loss, grad = _loss_grad(w, xs, y, n_classes)
-    s_hist: list[np.ndarray] = []
-    y_hist: list[np.ndarray] = []
-    for _ in range(max_iter):
-        if np.linalg.norm(grad) <= tol * max(1.0, abs(loss)):
-            break
-        q = grad.copy()
-        alphas = []
-        for s, yy in zip(reversed(s_hist), reversed(y_hist)):
-            a = s.dot(q) / yy.dot(s)
-            alphas.append(a)
-            q -= a * yy
-        if s_hist:
-            q *= s_hist[-1].dot(y_hist[-1]) / y_hist[-1].dot(y_hist[-1])
-        for (s, yy), a in zip(zip(s_hist, y_hist), reversed(alphas)):
-            b = yy.dot(q) / yy.dot(s)
-            q += s * (a - b)
-        direction = -q
-        slope = grad.dot(direction)
-        if slope >= 0:
-            direction, slope = -grad, -grad.dot(grad)
-            s_hist.clear()
-            y_hist.clear()
-        step = 1.0
-        accepted = False
-        for _ in range(40):
-            candidate = w + step * direction
-            c_loss, c_grad = _loss_grad(candidate, xs, y, n_classes)
-            if np.isfinite(c_loss) and c_loss <= loss + 1e-4 * step * slope:
-                accepted = True
-                break
-            step *= 0.5
-        if not accepted:
-            break
-        s_vec, y_vec = candidate - w, c_grad - grad
-        if s_vec.dot(y_vec) > 1e-12:
-            s_hist.append(s_vec)
-            y_hist.append(y_vec)
-            if len(s_hist) > memory:
-                s_hist.pop(0)
-                y_hist.pop(0)
-        improvement = loss - c_loss
-        w, loss, grad = candidate, c_loss, c_grad
-        if improvement <= tol * max(1.0, abs(loss)):
-            break
-    return w.reshape(n_classes, x.shape[1]) / scale
-
-
-def mean_log_loss(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
-    loss, _ = _loss_grad(np.asarray(weights).ravel(), np.asarray(x, dtype=np.float64), np.asarray(y), weights.shape[0])
-    return loss
+    with ThreadPool(FITS_AT_A_TIME) as pool:
+        fitted = pool.map(inheritable_thread_target(spark)(fit), targets)
+    return _weight_rows(spark, stored.select("target_id"), {(target,): matrix for target, matrix in zip(targets, fitted)})

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import predict
 from roadcast.functions.split import SPLIT_SEED, TRAIN_SHARE, is_train
-from roadcast.operators import fitting
+from roadcast.operators.fitting import MAX_ITER, N_CLASSES, N_FEATURES, fit_together
 
-# The per-group fitter travels to the Python workers by value, so executors
-# need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(fitting)
-
-N_CLASSES = 11
-N_FEATURES = 15
 MODEL_KEY = ["target_id", "version"]
 
 
@@ -33,22 +24,9 @@ def trainable_targets(split: DataFrame) -> DataFrame:
     return counts.withColumn("trainable", (F.col("n_train") > 0) & (F.col("n_test") > 0))
 
 
-def fit_models(
-    train_rows: DataFrame, n_classes: int = N_CLASSES, max_iter: int = 100, keys: tuple[str, ...] = ("target_id",)
-) -> DataFrame:
+def fit_models(train_rows: DataFrame, max_iter: int = MAX_ITER, keys: tuple[str, ...] = ("target_id",)) -> DataFrame:
     """One multinomial model per target, or per ``keys``: rows (*keys, speed_class, weights) for every class."""
-    keys = list(keys)
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("anchor_ts", kind="stable")
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
-        w = fitting.fit_softmax(x, pdf["label"].to_numpy(), n_classes=n_classes, max_iter=max_iter)
-        model = {key: [pdf[key].iloc[0]] * n_classes for key in keys}
-        return pd.DataFrame(model | {"speed_class": list(range(n_classes)), "weights": [list(map(float, r)) for r in w]})
-
-    rows = train_rows.select(*keys, "anchor_ts", "features", "label")
-    key_types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
-    return rows.groupBy(*keys).applyInPandas(fit_group, schema=f"{key_types}, speed_class int, weights array<double>")
+    return fit_together(train_rows, list(keys), max_iter)
 
 
 def _good_weights(col: str = "weights", n_features: int = N_FEATURES):

@@ -317,6 +317,12 @@ def train_speed_models(spark: SparkSession, data_dir: str, run_time: dt.datetime
     )
 
 
+def train_speed_models_spark_ml(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Trains every target in a fit of its own, and compares the models with those that are fitted together."""
+    inp = Inputs(spark, data_dir)
+    return Tr.compare_single_fits(spark, inp.series, inp.links, run_time, fresh_path(spark, "training_apart"))
+
+
 def retrain_and_forecast(
     spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, targets: list[str] | None = None
 ) -> DataFrame:

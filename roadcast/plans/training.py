@@ -4,25 +4,42 @@ Outputs under ``out_root`` (nothing is ever deleted; every run writes new folder
 
 - ``models/run=<run>/`` the weights of each fitted model, by target and version;
 - ``metrics/run=<run>/`` this run's accuracy per trained target;
-- ``registry/`` appended rows of published versions (accuracy above zero);
+- ``registry/run=<run>/`` published versions (accuracy above zero);
 - ``skipped/run=<run>/`` targets without a training or a held-out example.
+
+Run names rise with time. A target and version that several runs have written is that of the newest run, for
+weights and registry alike, and the metrics are those of the newest run: training again replaces what was there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import predict
 from roadcast.operators import features as Fe
+from roadcast.operators import fitting
 from roadcast.operators import models as M
 from roadcast.session import new_id
 
 MIN_ACCURACY = 0.0
 
 
+def new_run() -> str:
+    """A name that sorts after those of all earlier runs."""
+    return f"{time.time_ns():020d}-{new_id()}"
+
+
+def _newest_runs(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """For each of ``keys`` (for all rows, if there are none) what its newest run wrote."""
+    rows = spark.read.option("basePath", path).parquet(path).withColumn("run", F.col("run").cast("string"))
+    newest = F.max("run").over(Window.partitionBy(*keys)) if keys else F.lit(rows.agg(F.max("run")).first()[0])
+    return rows.withColumn("_newest", newest).filter("run = _newest").drop("run", "_newest")
+
+
 def examples_for_run(series: DataFrame, links: DataFrame, run_time: dt.datetime, hours: int = 1, gap: int = 0) -> DataFrame:
     """Minute-step examples whose anchors lie in the look-back (T - 57 min .. T for one hour)."""
     first = run_time - dt.timedelta(minutes=60 * hours - Fe.LAGS)
@@ -41,17 +58,29 @@ def train_and_evaluate(
 
     Returns the metrics of this run: target_id, version, n_train, n_test, accuracy, published.
     """
-    run = new_id()
-    split = M.split_examples(examples)
+    run = new_run()
+    split, trainable = _split_for_training(spark, examples, out_root, run, version)
+    train_rows = split.filter("is_train").join(trainable.select("target_id"), "target_id", "left_semi")
+    return _evaluate_and_publish(spark, split, trainable, M.fit_models(train_rows), out_root, run, version, trained_at, min_accuracy)
+
+
+def _split_for_training(spark: SparkSession, examples: DataFrame, out_root: str, run: str, version: str) -> tuple[DataFrame, DataFrame]:
+    """The split examples as saved, and the counts of trainable targets; the others are reported in ``skipped``."""
     split_path = f"{out_root}/examples/run={run}"
-    split.write.parquet(split_path)
+    M.split_examples(examples).write.parquet(split_path)
     split = spark.read.parquet(split_path)
     counts = M.trainable_targets(split)
     counts.filter(~F.col("trainable")).withColumn("version", F.lit(version)).write.parquet(f"{out_root}/skipped/run={run}")
-    trainable = counts.filter("trainable")
-    train_rows = split.filter("is_train").join(trainable.select("target_id"), "target_id", "left_semi")
+    return split, counts.filter("trainable")
+
+
+def _evaluate_and_publish(
+    spark: SparkSession, split: DataFrame, trainable: DataFrame, weights: DataFrame, out_root: str, run: str, version: str,
+    trained_at: dt.datetime, min_accuracy: float,
+) -> DataFrame:
+    """Save fitted weights, measure the saved models on the held-out rows, and register those above ``min_accuracy``."""
     models_path = f"{out_root}/models/run={run}"
-    M.fit_models(train_rows).withColumn("version", F.lit(version)).write.parquet(models_path)
+    weights.withColumn("version", F.lit(version)).write.parquet(models_path)
     saved = spark.read.parquet(models_path)
     matrices = M.weight_matrices(saved, M.MODEL_KEY)
     scored = M.score(split.filter(~F.col("is_train")), matrices)
@@ -79,7 +108,7 @@ def train_and_evaluate(
         "n_test",
         F.lit(models_path).alias("model_path"),
     )
-    published.write.mode("append").parquet(f"{out_root}/registry")
+    published.write.parquet(f"{out_root}/registry/run={run}")
     return metrics
 
 
@@ -96,13 +125,65 @@ def train_speed_models(
 
 
 def read_registry(spark: SparkSession, out_root: str) -> DataFrame:
-    """Published versions, newest per target current (as ``current_models`` resolves them)."""
-    return spark.read.parquet(f"{out_root}/registry")
+    """Published versions, each as its newest run left it: one that scored zero when trained again is published no more."""
+    metrics = _newest_runs(spark, f"{out_root}/metrics", M.MODEL_KEY).filter("published").select(*M.MODEL_KEY)
+    return _newest_runs(spark, f"{out_root}/registry", M.MODEL_KEY).join(metrics, M.MODEL_KEY, "left_semi")
 
 
 def read_weights(spark: SparkSession, out_root: str) -> DataFrame:
     """The weights of all models that training runs saved under ``out_root``: target_id, version, speed_class, weights."""
-    return spark.read.parquet(f"{out_root}/models").select("target_id", "version", "speed_class", "weights")
+    return _newest_runs(spark, f"{out_root}/models", M.MODEL_KEY).select("target_id", "version", "speed_class", "weights")
+
+
+def read_metrics(spark: SparkSession, out_root: str) -> DataFrame:
+    """The metrics of the newest run."""
+    return _newest_runs(spark, f"{out_root}/metrics", [])
+
+
+def compare_single_fits(
+    spark: SparkSession, series: DataFrame, links: DataFrame, run_time: dt.datetime, out_root: str, hours: int = 1, gap: int = 0
+) -> DataFrame:
+    """Train each target's model in a fit of its own, and compare it with the one from the fit of all targets.
+
+    The single models, with their weights, metrics and registry, go to ``out_root``/apart, Spark ML's own files
+    among them; those of the joint fit to ``out_root``/together. Returns the metrics of the single models with both models' log-loss
+    on the training rows, how often they agree on held-out rows, how far their weights differ (apart
+    from what shifts all classes alike), and how long it took to fit all targets each way.
+    """
+    apart, together, run = f"{out_root}/apart", f"{out_root}/together", new_run()
+    version = run_time.strftime("%Y%m%d%H%M%S")
+    split, trainable = _split_for_training(spark, examples_for_run(series, links, run_time, hours, gap), apart, run, version)
+    train_rows = split.filter("is_train").join(trainable.select("target_id"), "target_id", "left_semi")
+    by_target = f"{apart}/training_rows/run={run}"
+    train_rows.select("target_id", "features", "label").repartition("target_id").write.partitionBy("target_id").parquet(by_target)
+    targets = [row.target_id for row in trainable.select("target_id").orderBy("target_id").collect()]
+
+    started = time.monotonic()
+    joint = M.fit_models(train_rows)
+    between = time.monotonic()
+    single = fitting.fit_apart(spark, by_target, targets, f"{apart}/spark_ml/run={run}")
+    seconds = {"fit_seconds": time.monotonic() - between, "ref_fit_seconds": between - started}
+
+    metrics = _evaluate_and_publish(spark, split, trainable, single, apart, run, version, run_time, MIN_ACCURACY)
+    reference = _evaluate_and_publish(spark, split, trainable, joint, together, run, version, run_time, MIN_ACCURACY)
+    own, other = read_weights(spark, apart), read_weights(spark, together)
+    losses = [fitting.mean_log_loss(train_rows, weights, ["target_id"]) for weights in (own, other)]
+    models = M.weight_matrices(own, ["target_id"]).join(M.weight_matrices(other, ["target_id"]).withColumnRenamed("W", "V"), "target_id")
+    features = F.col("features")
+    agreement = split.filter("NOT is_train").join(models, "target_id").groupBy("target_id").agg(
+        F.avg((predict(F.col("W"), features) == predict(F.col("V"), features)).cast("int")).alias("same_predictions")
+    )
+    by_slot = lambda weights, name: weights.select("target_id", "speed_class", F.posexplode("weights").alias("slot", name))
+    place = Window.partitionBy("target_id", "slot")
+    difference = by_slot(own, "w").join(by_slot(other, "v"), ["target_id", "speed_class", "slot"]).withColumn("d", F.col("w") - F.col("v"))
+    gaps = difference.withColumn("d", F.abs(F.col("d") - F.avg("d").over(place))).groupBy("target_id").agg(F.max("d").alias("weight_gap"))
+    joined = metrics.join(reference.select("target_id", F.col("accuracy").alias("ref_accuracy")), "target_id")
+    for table in (losses[0], losses[1].withColumnRenamed("log_loss", "ref_log_loss"), agreement, gaps):
+        joined = joined.join(table, "target_id")
+    return joined.select(
+        *M.MODEL_KEY, "n_train", "n_test", "accuracy", "published", "log_loss", "ref_accuracy", "ref_log_loss", "same_predictions", "weight_gap",
+        *[F.lit(value).alias(name) for name, value in seconds.items()],
+    )
 
 
 def walk_forward(

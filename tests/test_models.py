@@ -10,7 +10,7 @@ from roadcast.plans import training as Tr
 from roadcast.plans import queries as Q
 from roadcast.functions.scoring import predict
 from roadcast.operators import models as M
-from roadcast.operators.fitting import fit_softmax, mean_log_loss
+from roadcast.operators import fitting
 
 UTC = dt.timezone.utc
 
@@ -26,9 +26,25 @@ def _learnable(n=400, seed=7):
     return x, y
 
 
-def test_fit_law_and_accuracy():
+def mean_log_loss(w, x, y):
+    z = x @ w.T
+    return float(np.mean(np.log(np.exp(z - z.max(axis=1, keepdims=True)).sum(axis=1)) + z.max(axis=1) - z[np.arange(len(y)), y]))
+
+
+def _fitted(spark, groups):
+    """Weights of each group of made-up examples, all fitted together."""
+    t0 = dt.datetime(2026, 3, 10, tzinfo=UTC)
+    rows = [(name, t0 + dt.timedelta(minutes=i), v.tolist(), int(c)) for name, (x, y) in groups.items() for i, (v, c) in enumerate(zip(x, y))]
+    weights = M.fit_models(spark.createDataFrame(rows, "target_id string, anchor_ts timestamp, features array<double>, label int"))
+    found = {}
+    for row in weights.orderBy("speed_class").collect():
+        found.setdefault(row.target_id, []).append(row.weights)
+    return {name: np.array(w) for name, w in found.items()}
+
+
+def test_fit_law_and_accuracy(spark):
     x, y = _learnable()
-    w = fit_softmax(x, y)
+    w = _fitted(spark, {"0005": (x, y)})["0005"]
     assert w.shape == (11, 15) and np.isfinite(w).all()
     assert mean_log_loss(w, x, y) <= math.log(11)
     # Without an intercept the arg-max is blind to scaling the features, so the
@@ -37,18 +53,20 @@ def test_fit_law_and_accuracy():
     assert acc > 2.0 / 11
 
 
-def test_fit_reaches_spark_ml_loss(spark):
+def test_a_joint_fit_reaches_the_loss_of_single_fits(spark):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.linalg import Vectors
 
-    x, y = _learnable(300, seed=3)
-    w = fit_softmax(x, y)
-    df = spark.createDataFrame([(Vectors.dense(r), float(c)) for r, c in zip(x, y)], ["features", "label"])
-    meta = {"ml_attr": {"type": "nominal", "num_vals": 11}}
-    df = df.withColumn("label", F.col("label").alias("label", metadata=meta))
-    lr = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0, maxIter=100, tol=1e-6)
-    spark_ml_weights = lr.fit(df).coefficientMatrix.toArray()
-    assert mean_log_loss(w, x, y) <= mean_log_loss(spark_ml_weights, x, y) + 1e-3
+    groups = {f"t{i}": _learnable(n, seed=i) for i, n in enumerate((300, 40, 900))}
+    together = _fitted(spark, groups)
+    assert together.keys() == groups.keys()
+    for name, (x, y) in groups.items():
+        df = spark.createDataFrame([(Vectors.dense(r), float(c)) for r, c in zip(x, y)], ["features", "label"])
+        meta = {"ml_attr": {"type": "nominal", "num_vals": 11}}
+        df = df.withColumn("label", F.col("label").alias("label", metadata=meta))
+        lr = LogisticRegression(family="multinomial", fitIntercept=False, regParam=0.0, maxIter=100, tol=1e-6)
+        alone = mean_log_loss(lr.fit(df).coefficientMatrix.toArray(), x, y)
+        assert mean_log_loss(together[name], x, y) <= alone + 0.02, name
 
 
 def test_fit_models_in_spark_and_expression_scoring(spark):
@@ -120,3 +138,44 @@ def test_weights_keep_targets_that_differ_in_padding_apart(spark, scratch):
     metrics = Tr.train_and_evaluate(spark, examples, scratch, "v1", dt.datetime(2026, 3, 9))
     assert {r.target_id for r in metrics.collect()} == {"5", "0005"}
     assert {(r.target_id, r.version) for r in Tr.read_weights(spark, scratch).collect()} == {("5", "v1"), ("0005", "v1")}
+
+
+def _one_class_each(spark, labels):
+    """Made-up examples in which each target always sees one class."""
+    rows = [(target, dt.datetime(2026, 3, 9, 1, i % 60, i // 60), [float(10 * label + i % 3)] * 15, label) for target, label in labels.items() for i in range(60)]
+    return spark.createDataFrame(rows, "target_id string, anchor_ts timestamp, features array<double>, label int")
+
+
+def test_training_again_replaces_the_version(spark, scratch):
+    at = dt.datetime(2026, 3, 9)
+    Tr.train_and_evaluate(spark, _one_class_each(spark, {"0005": 2, "0010": 3}), scratch, "v1", at)
+    Tr.train_and_evaluate(spark, _one_class_each(spark, {"0005": 7}), scratch, "v1", at)
+    assert [r.target_id for r in Tr.read_metrics(spark, scratch).collect()] == ["0005"]
+    registry, weights = Tr.read_registry(spark, scratch), Tr.read_weights(spark, scratch)
+    assert {r.target_id for r in M.current_models(registry, weights).collect()} == {"0005", "0010"}
+    asked = spark.createDataFrame([("0005", [70.0] * 15), ("0010", [30.0] * 15)], "target_id string, features array<double>")
+    assert {r.target_id: r.prediction for r in M.score(asked, M.serving_models(registry, weights)).collect()} == {"0005": 7, "0010": 3}
+
+
+def test_single_fits_load_back_and_predict_the_same(spark, scratch):
+    from pyspark.ml.classification import LogisticRegressionModel
+    from pyspark.ml.functions import array_to_vector
+
+    x, y = _learnable(80)
+    rows = [(target, v.tolist(), int(c)) for target in ("0005", "a/b c") for v, c in zip(x, y)]
+    table = spark.createDataFrame(rows, "target_id string, features array<double>, label int")
+    table.write.partitionBy("target_id").parquet(f"{scratch}/rows")
+    weights = fitting.fit_apart(spark, f"{scratch}/rows", ["0005", "a/b c"], f"{scratch}/models")
+    scored = M.score(table, M.weight_matrices(weights, ["target_id"]))
+    for target in ("0005", "a/b c"):
+        model = LogisticRegressionModel.load(fitting.model_path(f"{scratch}/models", target))
+        own = model.transform(scored.where(F.col("target_id") == target).select("prediction", array_to_vector("features").alias("vector")).withColumnRenamed("prediction", "ours"))
+        assert own.where("ours != prediction").count() == 0 and own.count() == 80
+
+
+def test_single_and_joint_fits_of_the_training_job(spark, sf_mid):
+    found = Q.train_speed_models_spark_ml(spark, sf_mid).collect()
+    assert {r.target_id for r in found} == {r.target_id for r in Q.trainable_targets(spark, sf_mid).where("trainable").collect()}
+    for r in found:
+        assert max(r.log_loss, r.ref_log_loss) <= math.log(11) + 1e-9
+        assert abs(r.accuracy - r.ref_accuracy) <= 1 - r.same_predictions + 1e-9 and r.published == (r.accuracy > 0)

@@ -95,3 +95,19 @@ def test_odd_payloads(spark):
     parsed = {r.kafka_offset: (r.is_object, r.speed_text) for r in R.parse_messages(records).collect()}
     reasons = {r.kafka_offset: r.reason for r in R.classify_records(records).collect()}
     assert [(*parsed[i], reasons[i]) for i in range(len(cases))] == list(cases.values())
+
+
+def test_the_speed_of_the_object_itself_counts(spark):
+    """Fields named speed inside other fields, and braces inside texts, lend it neither value nor spelling."""
+    head = '{"monitor_id":"1",'
+    cases = {
+        head + '"speed":40,"x":{"speed":40.0}}': ("40", None), head + '"x":[{"speed":7.5}],"speed":7.50}': ("7.50", "bad_speed"),
+        head + '"a":"{","speed":7.50,"b":"}","x":{"y":{"speed":7.5}}}': ("7.50", "bad_speed"), head + '"speed":-0,"x":{"speed":0}}': ("-0", "bad_speed"),
+        head + '"speed":0,"x":{"speed":-0}}': ("0", None), head + '"n":"\\"speed\\":1.0 {","speed":1.00}': ("1.00", "bad_speed"),
+        head + '"x":{"speed":5}}': (None, "no_speed"), head + '"speed":12345678901234567890}': ("12345678901234567890", "bad_speed"),
+    }
+    ensure_settings(spark)
+    records = _records(spark, list(cases))
+    texts = {r.kafka_offset: r.speed_text for r in R.parse_messages(records).collect()}
+    reasons = {r.kafka_offset: r.reason for r in R.classify_records(records).collect()}
+    assert [(texts[i], reasons[i]) for i in range(len(cases))] == list(cases.values())
