@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ SKETCH = 32
 STRAY = 40
 #: Lists up to this length give all their pairs at once; longer ones only those that can still join two components.
 SHORT_LIST = 16
+#: Shingles of a long list's members that a task compares with as many others at a time.
+TOGETHER = 1 << 19
 
 
 def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -99,37 +102,68 @@ def _pairs(both: DataFrame, percent: int) -> DataFrame:
 
 
 def first_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs of short lists, and each member of a longer one with the list's first."""
+    """All pairs of short lists, and each member of a longer one with its most typical, whose values most others have."""
     member = F.struct("id", "n_shingles")
     long = lists.where(F.col("length") > SHORT_LIST)
-    stars = long.join(long.groupBy("key").agg(F.min(member).alias("x")), "key").select("x", member.alias("y"))
+    typical = long.groupBy("id").agg(F.sum("length").alias("shared"))
+    hubs = long.join(typical, "id").groupBy("key").agg(F.max(F.struct("shared", "id", "n_shingles")).alias("x"))
+    stars = long.join(hubs, "key").select(F.struct("x.id", "x.n_shingles").alias("x"), member.alias("y"))
     groups = lists.where(F.col("length") <= SHORT_LIST).groupBy("key").agg(F.sort_array(F.collect_list(member)).alias("all"))
     short = groups.select(F.posexplode("all").alias("at", "x"), "all").select("x", F.explode(F.expr("slice(all, at + 2, size(all))")).alias("y"))
     return _pairs(stars.union(short), percent)
 
 
-def _link_long_lists(lists: DataFrame, components: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _joining_links(percent: int):
+    """For each text on the left, one link to every other component of texts on the right that it is alike to."""
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []})
+        sizes = right["shingles"].map(len).to_numpy() // 8
+        values, code = np.unique(np.frombuffer(b"".join(right["shingles"]), np.uint64), return_inverse=True)
+        starts, ids, components = np.cumsum(sizes) - sizes, right["id"].to_numpy(), right["component"].to_numpy()
+        links = []
+        for id, component, shingles in zip(left["id"], left["component"], left["shingles"]):
+            own = np.frombuffer(shingles, np.uint64)
+            inside = np.zeros(len(values), np.int32)
+            at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+            inside[at[values[at] == own]] = 1
+            both = np.add.reduceat(inside[code], starts)
+            alike = np.flatnonzero((100 * both >= percent * (len(own) + sizes - both)) & (components != component))
+            links += [(id, ids[alike[i]]) for i in np.unique(components[alike], return_index=True)[1]]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return run
+
+
+def _link_long_lists(lists: DataFrame, components: DataFrame, percent: int, full_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``components`` after all pairs of long lists that could still join two components.
 
-    In each round some members of a list are compared with all others outside their own component, and are then done.
-    A list is done when the members left are in one component. Rounds take eight times as many members as the one before.
+    Most members of a list are in one component by now. The others are compared with all members outside their own, on full
+    sets and in blocks, so that no task holds a whole list, and only the links found leave it.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(2**31)) / 2**31 * F.col("length")
-    left = lists.where(F.col("length") > SHORT_LIST).withColumn("place", place)
-    done, upto = 0, 8
-    while True:
-        labelled = left.where(F.col("place") >= done).join(components.withColumnRenamed("node", "id"), "id", "left")
-        labelled = stored(labelled.withColumn("component", F.coalesce("component", "id")), "labelled")
-        several = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        labelled = stored(labelled.join(several.select("key"), "key"), "open-lists")
-        if labelled.isEmpty():
-            return components
-        member = F.struct("id", "n_shingles", "component")
-        both = labelled.where(F.col("place") < upto).select("key", member.alias("x")).join(labelled.select("key", member.alias("y")), "key")
-        links = stored(linked(_pairs(both.where("x.component != y.component"), percent)), "further-links")
-        if not links.isEmpty():
-            components = connected_components(components.toDF("a", "b").union(links))
-        left, done, upto = labelled.drop("component"), upto, 8 * upto
+    long = lists.where(F.col("length") > SHORT_LIST)
+    labelled = long.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = stored(labelled.select("key", "id", "n_shingles", "component"), "labelled")
+    parts = labelled.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("n", "component", "size"))
+    blocks_of = lambda size: (size / TOGETHER).cast("int") + 1
+    several = parts.groupBy("key").agg(largest.alias("main"), F.sum("size").alias("size"), F.count("*").alias("n")).where("n > 1").select(
+        "key", F.col("main.component").alias("main"), blocks_of(F.col("size")).alias("n_right"), blocks_of(F.col("size") - F.col("main.size")).alias("n_left")
+    )
+    if several.isEmpty():
+        return components
+    open_ = stored(labelled.join(several, "key"), "open-lists")
+    members = open_.join(full_sets(open_.select("id").distinct()), "id")
+    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["key", "id", "component", "shingles"]
+    left = members.where("component != main").select(*columns, block("n_left").alias("left"), every("n_right").alias("right"))
+    right = members.select(*columns, every("n_left").alias("left"), block("n_right").alias("right")).toDF(*columns, "left", "right")
+    place, kind = ["key", "left", "right"], lists.schema["id"].dataType.simpleString()
+    found = left.groupBy(*place).cogroup(right.groupBy(*place)).applyInPandas(_joining_links(percent), f"a {kind}, b {kind}")
+    links = stored(found.distinct(), "further-links")
+    return components if links.isEmpty() else connected_components(components.toDF("a", "b").union(links))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,17 +185,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect("union", F.array_intersect("of_a", "of_b"))) / F.size("union")
 
+    def full_sets(ids: DataFrame) -> DataFrame:
+        wanted = stored(ids, "wanted")
+        return split_by_keys(texts, wanted, "id")[0].join(wanted, "id").mapInArrow(_full_sets(size), f"id {kind}, shingles binary")
+
     def linked(pairs: DataFrame) -> DataFrame:
         likely = pairs.join(a, "a").join(b, "b").withColumn("union", union).where(100 * estimate >= percent - STRAY).select("a", "b")
         likely = stored(likely, "likely-pairs")
-        wanted = stored(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "paired")
-        sets = split_by_keys(texts, wanted, "id")[0].join(wanted, "id").mapInArrow(_full_sets(size), f"id {kind}, shingles binary")
+        sets = full_sets(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct())
         checked = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
         return checked.mapInArrow(_similar(percent), f"a {kind}, b {kind}")
 
     lists = stored(inverted_lists(by_id, percent - STRAY), "lists")
     components = connected_components(linked(first_pairs(lists, percent)))
-    components = _link_long_lists(lists, components, percent, linked)
+    components = _link_long_lists(lists, components, percent, full_sets)
     found = classes.join(components.withColumnRenamed("node", "class"), "class", "left").select(*same, F.coalesce("component", "class").alias("component_id"))
     return (
         sketches.join(found, same, "left")
