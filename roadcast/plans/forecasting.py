@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from roadcast.functions.scoring import predict
 from roadcast.functions.speed import is_clear
 from roadcast.operators import features as Fe
 from roadcast.operators import models as M
+from roadcast.operators import registry as Re
 from roadcast.operators.requests import parse_requests
+from roadcast.plans import training as Tr
 from roadcast.session import new_id
+from roadcast.sources.files import path_exists
 
 
 def serving_features(parsed: DataFrame, links: DataFrame, series: DataFrame) -> DataFrame:
@@ -106,3 +111,52 @@ def read_daily_forecasts(spark: SparkSession, out_root: str) -> DataFrame:
     """The newest day's forecast per request time and target, in whatever order, and however often, the days were run."""
     latest = spark.read.parquet(f"{out_root}/daily").groupBy("as_of", "target_id").agg(F.max(F.struct("run_date", "version", "speed_class")).alias("r"))
     return latest.select("as_of", "target_id", "r.*").withColumn("is_clear", is_clear(F.col("speed_class")))
+
+
+def register_trained(spark: SparkSession, versions: DataFrame, weights: DataFrame, registry_root: str) -> None:
+    """Add every usable version that the registry lacks, in service from its training on."""
+    known = read_changes(spark, registry_root).where("NOT promoted").select(*M.MODEL_KEY)
+    Re.trained_changes(versions, weights).join(known, M.MODEL_KEY, "left_anti").write.mode("append").parquet(f"{registry_root}/changes")
+
+
+def read_changes(spark: SparkSession, registry_root: str) -> DataFrame:
+    path = f"{registry_root}/changes"
+    return spark.read.schema(Re.CHANGES).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], Re.CHANGES)
+
+
+def promote_at(
+    spark: SparkSession, examples: DataFrame, versions: DataFrame, weights: DataFrame, at: dt.datetime, registry_root: str, out_root: str
+) -> None:
+    """Put each target's best version into service from ``at`` on, judged by what was known then. Earlier periods stay as they are."""
+    trained = versions.filter(F.col("trained_at") <= F.lit(at))
+    compared = Tr.promote_best_versions(spark, examples.filter(F.col("anchor_ts") < F.lit(at)), trained, weights, out_root)
+    best = compared.select("target_id", F.col("best_version").alias("version"))
+    changes = Re.promotions(read_changes(spark, registry_root), best, at)
+    changes.write.parquet(f"{out_root}/promotions")
+    spark.read.parquet(f"{out_root}/promotions").write.mode("append").parquet(f"{registry_root}/changes")
+
+
+def run_registered_forecasts(
+    spark: SparkSession, requests: DataFrame, links: DataFrame, series: DataFrame, weights: DataFrame, registry_root: str, out_root: str
+) -> DataFrame:
+    """Answer each valid request with the model that was in service when it was asked.
+
+    Requests from before a target's first model get nulls and are reported in ``unanswered``.
+    """
+    parsed = parse_requests(requests, links, keep=("requested_at",)).filter("valid")
+    asked = Re.in_service(parsed, Re.service_periods(read_changes(spark, registry_root)), "requested_at").withColumnRenamed("in_service", "version")
+    asked.write.parquet(f"{out_root}/asked")
+    asked = spark.read.parquet(f"{out_root}/asked")
+    models = M.weight_matrices(weights.join(asked.select(*M.MODEL_KEY).distinct(), M.MODEL_KEY, "left_semi"), M.MODEL_KEY)
+    questions = asked.filter("version IS NOT NULL").select("target_id", "as_ts", "version").distinct()
+    answers = (
+        serving_features(asked, links, series).join(questions, ["target_id", "as_ts"]).join(models, M.MODEL_KEY)
+        .select("target_id", "as_ts", "version", predict(F.col("W"), F.col("features")).alias("speed_class"))
+    )
+    forecasts = asked.join(answers, ["target_id", "as_ts", "version"], "left").select(
+        "request_id", "target_id", "as_ts", "requested_at", "version", "in_service_since", "speed_class", is_clear(F.col("speed_class")).alias("is_clear")
+    )
+    forecasts.write.parquet(f"{out_root}/forecasts")
+    forecasts = spark.read.parquet(f"{out_root}/forecasts")
+    forecasts.filter("version IS NULL").select("request_id", "target_id", "requested_at").write.parquet(f"{out_root}/unanswered")
+    return forecasts

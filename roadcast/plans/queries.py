@@ -400,6 +400,14 @@ def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fc.run_forecast_job(spark, inp.requests, inp.links, inp.series, inp.versions, inp.weights, out)
 
 
+def forecast_with_promoted_models(spark: SparkSession, data_dir: str, promoted_at: dt.datetime = RUN_TIME) -> DataFrame:
+    """Registers all models, promotes each target's best at ``promoted_at``, and answers every request with the model of its time."""
+    inp, out = Inputs(spark, data_dir), fresh_path(spark, "registry")
+    Fc.register_trained(spark, inp.versions, inp.weights, out)
+    Fc.promote_at(spark, training_examples_full_span(spark, data_dir), inp.versions, inp.weights, promoted_at, out, f"{out}/promotion")
+    return Fc.run_registered_forecasts(spark, inp.requests, inp.links, inp.series, inp.weights, out, f"{out}/served")
+
+
 def forecast_all_targets_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     anchors = Fe.anchor_grid(Fe.targets_of(inp.links), FORECAST_HOURS[0], FORECAST_HOURS[1], Fe.HOUR)
