@@ -17,14 +17,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.llm.lexicon import Lexicon, compile_lexicon
+from roadcast.llm.storage import stored
 
 #: The characters of Unicode's White_Space property, for use inside a character class.
 SPACES = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -38,6 +40,11 @@ CHUNKS = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 MEMORY = 400_000
 
 
+def is_one_word(chunk: str) -> bool:
+    """Whether a chunk is surely one word of the split pattern: letters A-Z only, perhaps after a space."""
+    return chunk.isascii() and (chunk[1:] if chunk[0] == " " else chunk).isalpha()
+
+
 def byte_of_char() -> dict[str, int]:
     """The vocabulary's printable stand-ins for bytes: printable Latin-1 characters stand for themselves, others follow from U+0100."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -64,6 +71,7 @@ class ByteBpe(dict):
         self.whole = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.tokens |= {i: content.encode() for content, i in self.whole.items()}
         self.split_whole = regex.compile("(" + "|".join(map(regex.escape, sorted(self.whole, key=len, reverse=True))) + ")").split if self.whole else None
+        self.spelled = pa.array([self.tokens.get(i) for i in range(max(self.tokens, default=-1) + 1)], pa.large_binary())
         self.lexicon = lexicon
 
     def merge_word(self, word: bytes) -> bytes:
@@ -77,7 +85,10 @@ class ByteBpe(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         words = self.words
-        out = b"".join([words.get(word) or self.encode_word(word) for word in WORDS.findall(chunk)])
+        if is_one_word(chunk):
+            out = words.get(chunk) or self.encode_word(chunk)
+        else:
+            out = b"".join([words.get(word) or self.encode_word(word) for word in WORDS.findall(chunk)])
         if len(chunk) <= 40:
             self[chunk] = out
         return out
@@ -94,19 +105,26 @@ class ByteBpe(dict):
             for part in self.split_whole(text)
         )
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+    def decode(self, texts: list[bytes]) -> list[str]:
+        """The texts of token ids; bytes that are no UTF-8 become U+FFFD. The tokens of all texts are looked up at once."""
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in texts)])
+        found = self.spelled.take(pa.array(np.frombuffer(b"".join(texts), np.uint32)))
+        _, offsets, data = found.buffers()
+        if data is None:
+            return [""] * len(texts)
+        at = np.frombuffer(offsets, np.int64)[ends].tolist()
+        data = memoryview(data)
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(at, at[1:])]
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
-    """The ``size`` most frequent words (of the vocabulary's split pattern) of all documents; ties by the word itself."""
+    """At most ``size`` words (of the vocabulary's split pattern), the most frequent of all documents; of equally frequent ones all or none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def words(counts: Counter) -> pa.RecordBatch:
             found: Counter = Counter()
             for chunk, n in counts.items():
-                for word in WORDS.findall(chunk):
+                for word in (chunk,) if is_one_word(chunk) else WORDS.findall(chunk):
                     found[word] += n
             return pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
@@ -120,8 +138,11 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
         yield words(counts)
 
     counted = docs.where(F.length(text_col) > 0).select(text_col).mapInArrow(count, "word string, n bigint")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [row.word for row in top.collect()]
+    totals = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # How many words have each count tells where to stop, so that only the words wanted reach the driver.
+    so_far = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = totals.groupBy("n").agg(F.count("*").alias("words")).withColumn("so_far", so_far).where(F.col("so_far") <= size).agg(F.min("n")).first()[0]
+    return [] if least is None else [row.word for row in totals.where(F.col("n") >= least).select("word").collect()]
 
 
 @lru_cache(maxsize=2)
@@ -160,7 +181,7 @@ def encode_documents(
                 part = batch.slice(start, 256)
                 ids = [bpe.encode(text.as_py() or "") for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["id", "ids", "decoded"]
+                    [part.column(0), pa.array(ids, pa.binary()), pa.array(bpe.decode(ids), pa.string())], ["id", "ids", "decoded"]
                 )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

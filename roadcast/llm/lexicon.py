@@ -14,6 +14,8 @@ from array import array
 from bisect import bisect_left
 
 HEADER = struct.Struct("<4I")
+#: Bytes of a word's beginning, and how many beginnings a reader remembers the way of.
+BEGINNING, BEGINNINGS = 5, 100_000
 
 
 def compile_lexicon(outputs: dict[bytes, bytes]) -> bytes:
@@ -80,16 +82,29 @@ class Lexicon:
             at += 4 * n
         self.first, self.labels, self.targets, self.skips, self.ends = parts
         self.data = view[at:]
+        self.begun: dict[bytes, tuple[int, int, int] | None] = {}
 
-    def get(self, word: bytes) -> bytes | None:
-        """The word's output, or None if the lexicon lacks it."""
+    def _walk(self, at: tuple[int, int, int] | None, part: bytes) -> tuple[int, int, int] | None:
+        """State, rank and finality after reading ``part`` from ``at``, or None if no word goes on like this."""
+        if at is None:
+            return None
         first, labels = self.first, self.labels
-        state, rank, final = self.root, 0, 0
-        for byte in word:
+        state, rank, final = at
+        for byte in part:
             end = first[state + 1]
             edge = bisect_left(labels, byte << 1, first[state], end)
             if edge == end or labels[edge] >> 1 != byte:
                 return None
             rank += final + self.skips[edge]
             final, state = labels[edge] & 1, self.targets[edge]
-        return bytes(self.data[self.ends[rank] : self.ends[rank + 1]]) if final else None
+        return state, rank, final
+
+    def get(self, word: bytes) -> bytes | None:
+        """The word's output, or None if the lexicon lacks it."""
+        beginning = word[:BEGINNING]
+        if beginning not in self.begun:
+            if len(self.begun) >= BEGINNINGS:
+                self.begun.clear()
+            self.begun[beginning] = self._walk((self.root, 0, 0), beginning)
+        at = self._walk(self.begun[beginning], word[BEGINNING:])
+        return bytes(self.data[self.ends[at[1]] : self.ends[at[1] + 1]]) if at and at[2] else None
