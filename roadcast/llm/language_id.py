@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 ORDER = 3
 #: Bytes scored at once; a long text is scored in pieces that overlap by a context.
 PIECE = 1 << 18
+#: Contexts of three bytes whose code lengths are computed together.
+TOGETHER = 1024
 
 
 @dataclass
@@ -104,14 +106,22 @@ def _build(languages: list[str], symbols: np.ndarray, grams: np.ndarray, lang: n
     known, at = np.unique(context, return_inverse=True)
     kept = np.bincount(at, n, len(known)) >= min_context
     row = np.cumsum(kept) - 1
-    counts = np.zeros((int(kept.sum()), a, many))
-    use = kept[at]
-    np.add.at(counts, (row[at[use]], grams[3][use], lang[use]), n[use])
-    longest = _blend(counts, p[known[kept] % (a * a)])
+    kept_contexts = known[kept]
     contexts = np.tile(np.arange(a * a, dtype=np.int32), a)
-    contexts[known[kept]] = a * a + np.arange(len(counts), dtype=np.int32)
-    bits = -np.log2(np.concatenate([p, longest])).reshape(-1, many).astype(np.float32)
-    return LanguageModel(languages, symbols, contexts, bits)
+    contexts[kept_contexts] = a * a + np.arange(len(kept_contexts), dtype=np.int32)
+    bits = np.empty((a * a + len(kept_contexts), a, many), np.float32)
+    bits[: a * a] = -np.log2(p)
+    use = np.flatnonzero(kept[at])
+    use = use[np.argsort(row[at[use]], kind="stable")]
+    rows = row[at[use]]
+    # A few contexts at a time, as the tables on the way are several times as large as the model.
+    for start in range(0, len(kept_contexts), TOGETHER):
+        part = kept_contexts[start : start + TOGETHER]
+        now = use[slice(*np.searchsorted(rows, [start, start + TOGETHER]))]
+        counts = np.zeros((len(part), a, many))
+        np.add.at(counts, (row[at[now]] - start, grams[3][now], lang[now]), n[now])
+        bits[a * a + start : a * a + start + len(part)] = -np.log2(_blend(counts, p[part % (a * a)]))
+    return LanguageModel(languages, symbols, contexts, bits.reshape(-1, many))
 
 
 def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
