@@ -116,6 +116,11 @@ def present_count(features: Column, fill: float = FILL) -> Column:
     return F.size(F.filter(features, lambda x: x != F.lit(fill))).cast("int")
 
 
+def within(series: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """The minutes of the series that can matter; the range reaches the scan."""
+    return series.filter(F.col("bucket_ts").between(F.lit(first), F.lit(last)))
+
+
 def lookup_slots(
     moments: DataFrame,
     links: DataFrame,
@@ -230,6 +235,7 @@ def drifting_moments(links: DataFrame, run_time: dt.datetime, hours: int = 1, la
 def training_examples_drifting(
     series: DataFrame, links: DataFrame, run_time: dt.datetime, hours: int = 1, lags: int = LAGS, positions: int = POSITIONS
 ) -> DataFrame:
+    series = within(series, run_time - dt.timedelta(hours=hours, minutes=1), run_time)
     moments = drifting_moments(links, run_time, hours, lags)
     slots = lookup_slots(moments, links, series, ["target_id", "i"], positions)
     vectors = assemble(slots, ["target_id", "i"], lags * positions)

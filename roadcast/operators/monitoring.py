@@ -62,6 +62,7 @@ def silent_monitors(readings: DataFrame, monitors: DataFrame, first: dt.date, la
 
 
 def _reading_span(readings: DataFrame) -> DataFrame:
+    """One row per monitor; joins come after it, so a busy monitor is one row to them."""
     return readings.groupBy("monitor_id").agg(
         F.count(F.lit(1)).alias("n_readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
@@ -69,13 +70,12 @@ def _reading_span(readings: DataFrame) -> DataFrame:
 
 def unknown_monitors(readings: DataFrame, monitors: DataFrame) -> DataFrame:
     known = monitors.select("monitor_id")
-    return _reading_span(readings.join(known, "monitor_id", "left_anti"))
+    return _reading_span(readings).join(known, "monitor_id", "left_anti")
 
 
 def retired_monitor_traffic(readings: DataFrame, monitors: DataFrame) -> DataFrame:
     out_of_service = monitors.filter(F.col("status").isin("retired", "maintenance")).select("monitor_id", "status")
-    spans = _reading_span(readings.join(out_of_service.select("monitor_id"), "monitor_id", "left_semi"))
-    return spans.join(out_of_service, "monitor_id").select("monitor_id", "status", "n_readings", "first_ts", "last_ts")
+    return _reading_span(readings).join(out_of_service, "monitor_id").select("monitor_id", "status", "n_readings", "first_ts", "last_ts")
 
 
 def dangling_links(links: DataFrame, monitors: DataFrame, positions: int = 5) -> DataFrame:

@@ -217,7 +217,7 @@ def neighbor_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def lagged_speeds(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, hours: int = 1) -> DataFrame:
     inp = Inputs(spark, data_dir)
     anchors = Fe.training_anchors(inp.links, run_time, hours).select("target_id", "anchor_ts")
-    return Fe.lagged_speeds(anchors, inp.links, inp.series)
+    return Fe.lagged_speeds(anchors, inp.links, Fe.within(inp.series, run_time - dt.timedelta(hours=hours), run_time))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, hours: int = 1) -> DataFrame:
