@@ -51,21 +51,28 @@ def _weight_rows(spark: SparkSession, keys: DataFrame, weights: dict[tuple, np.n
     return spark.createDataFrame(rows, f"{types}, speed_class int, weights array<double>")
 
 
-def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITER) -> DataFrame:
+def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITER, apart: str | None = None) -> DataFrame:
     """One model for each group of ``keys``, up to a thousand in one fit: rows (*keys, speed_class, weights) for every class.
 
     A group's mean log-loss is never above that of all-zero weights, which stand for it where a fit ended higher.
+    Groups of one fit take the same steps, so their rows have a slight influence on each other's weights; groups that differ
+    in the key ``apart`` are in different fits and have none.
     Spark ML gives no weight to a slot that is the same in all fitted rows.
     """
     spark = train_rows.sparkSession
     rows = train_rows.select(*keys, "features", "label")
     groups = sorted(rows.groupBy(*keys).agg(F.count("*").alias("n")).collect(), key=lambda row: tuple(map(str, row)))
     weights: dict[tuple, np.ndarray] = {}
-    for start in range(0, len(groups), GROUPS_PER_FIT):
-        chunk = [tuple(row)[:-1] for row in groups[start : start + GROUPS_PER_FIT]]
-        places = [(*key, i, 1.0 / row.n) for i, (key, row) in enumerate(zip(chunk, groups[start:]))]
+    fits: dict = {}
+    for row in groups:
+        fits.setdefault(row[apart] if apart else None, []).append(row)
+    for together in (fit[start : start + GROUPS_PER_FIT] for fit in fits.values() for start in range(0, len(fit), GROUPS_PER_FIT)):
+        chunk = [tuple(row)[:-1] for row in together]
+        places = [(*key, i, 1.0 / row.n) for i, (key, row) in enumerate(zip(chunk, together))]
         types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
-        placed = rows.join(spark.createDataFrame(places, f"{types}, place int, weight double"), keys)
+        parts = sum(row.n for row in together) // PART + 1
+        placed = rows.join(spark.createDataFrame(places, f"{types}, place int, weight double"), keys).coalesce(parts)
+        placed = placed.sortWithinPartitions("place", "features", "label")  # sums in one order give the same weights again
         slots = [f"slot_{i}" for i in range(N_FEATURES)]
         columns = placed.select(
             *keys, "features", F.col("label").alias("speed_class"), _nominal(F.col("label"), N_CLASSES, "label"), "weight",
@@ -73,8 +80,7 @@ def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITE
         )
         columns = VectorAssembler(inputCols=slots, outputCol="slots").transform(columns)
         columns = Interaction(inputCols=["place", "slots"], outputCol="vector").transform(columns)
-        parts = sum(row.n for row in groups[start : start + GROUPS_PER_FIT]) // PART + 1
-        model = _estimator(max_iter, "weight").fit(columns.select("vector", "label", "weight").coalesce(parts))
+        model = _estimator(max_iter, "weight").fit(columns.select("vector", "label", "weight"))
         matrix = model.coefficientMatrix.toArray().reshape(N_CLASSES, len(chunk) + 1, N_FEATURES)  # Spark ML takes a column of one value for a number
         fitted = {key: matrix[:, i] for i, key in enumerate(chunk)}
         losses = mean_log_loss(columns.select(*keys, "features", F.col("speed_class").alias("label")), _weight_rows(spark, rows.select(*keys), fitted), keys)

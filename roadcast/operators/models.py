@@ -24,9 +24,11 @@ def trainable_targets(split: DataFrame) -> DataFrame:
     return counts.withColumn("trainable", (F.col("n_train") > 0) & (F.col("n_test") > 0))
 
 
-def fit_models(train_rows: DataFrame, max_iter: int = MAX_ITER, keys: tuple[str, ...] = ("target_id",)) -> DataFrame:
+def fit_models(
+    train_rows: DataFrame, max_iter: int = MAX_ITER, keys: tuple[str, ...] = ("target_id",), apart: str | None = None
+) -> DataFrame:
     """One multinomial model per target, or per ``keys``: rows (*keys, speed_class, weights) for every class."""
-    return fit_together(train_rows, list(keys), max_iter)
+    return fit_together(train_rows, list(keys), max_iter, apart)
 
 
 def _good_weights(col: str = "weights", n_features: int = N_FEATURES):
