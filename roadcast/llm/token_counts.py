@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.merging import merge
-
 SPACE = "▁"  # what the model writes for a space
 #: Remembered chunks, and compiled states, of a worker; beyond that they are built anew.
-CHUNKS, STATES = 300_000, 120_000
+CHUNKS, STATES = 1_000_000, 400_000
+#: What a string can be: a piece, the beginning of a longer one, or both.
+PIECE, GROWING = 1, 2
+#: The score of a pair that no piece joins.
+NEVER = float("-inf")
 
 
 class State(dict):
@@ -60,40 +62,71 @@ class TokenCounter(dict):
         # Pieces never hold a line break in common models; then lines can be counted apart as well.
         stop = "" if any("\n" in piece for piece in self.score) else "\n"
         self.chunks = re.compile(f"{SPACE}+[^{SPACE}{stop}]*|[^{SPACE}{stop}]+" + (f"|{stop}" if stop else "")).findall
-        self.growing = {piece[:n] for piece in self.score for n in range(1, len(piece))}
+        self.kinds = dict.fromkeys((piece[:n] for piece in self.score for n in range(1, len(piece))), GROWING)
+        for piece in self.score:
+            self.kinds[piece] = self.kinds.get(piece, 0) | PIECE
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.states: dict[tuple, State] = {}
         self.follows: dict[tuple, bool] = {}
+        self.built: dict[str, list | None] = {}
         self.start = self.state((("", None, 0),))
         gc.collect()
 
     def state(self, live: tuple) -> State:
         return self.states.get(live) or self.states.setdefault(live, State(self, live))
 
-    def _rule(self, pair: tuple[str, str]) -> tuple[float, str] | None:
-        joined = pair[0] + pair[1]
-        score = self.score.get(joined)
-        return None if score is None else (-score, joined)
+    def steps(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """How merging builds a piece: the score of each merge, and the first and last symbol before it; None if it never does."""
+        if piece not in self.built:
+            parts, steps = list(piece), []
+            while len(parts) > 1:
+                best, at = max((self.score.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if best == NEVER:
+                    break
+                steps.append((best, parts[0], parts[-1]))
+                parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+            self.built[piece] = [*steps, (NEVER, piece, piece)] if len(parts) == 1 else None
+        return self.built[piece]
 
     def may_follow(self, last: str | None, token: str) -> bool:
         known = self.follows.get((last, token))
         if known is None:
-            expected = [token] if last is None else [last, token]
-            known = self.follows[last, token] = merge(list("".join(expected)), self._rule) == expected
+            known = self.follows[last, token] = self._stay_apart(last, token)
         return known
 
+    def _stay_apart(self, last: str | None, token: str) -> bool:
+        """Whether merging builds both tokens side by side, without ever joining symbols across their border."""
+        right = self.steps(token)
+        if right is None or last is None:
+            return right is not None
+        left, i, j = self.steps(last), 0, 0
+        while True:
+            (score, _, before), (other, after, _) = left[i], right[j]
+            across = self.score.get(before + after, NEVER)
+            if across > score and across >= other:  # of equal scores, the leftmost pair goes first
+                return False
+            if score == other == NEVER:
+                return True
+            if score >= other:
+                i += 1
+            else:
+                j += 1
+
     def transition(self, live: tuple, char: str) -> tuple[State, int]:
         if char not in self.score:  # written as its bytes; no piece crosses it
             return self.start, len(char.encode())
-        kept, token, gained = [], None, 0
+        kept, token, gained, kinds = [], None, 0, self.kinds
         for suffix, last, n in live:
             piece = suffix + char
-            if token is None and piece in self.score and self.may_follow(last, piece):
+            kind = kinds.get(piece)
+            if kind is None:
+                continue
+            if token is None and kind & PIECE and self.may_follow(last, piece):
                 token, gained = piece, n + 1
-            if piece in self.growing:
+            if kind & GROWING:
                 kept.append((piece, last, n))
         return self.state((*((piece, last, n - gained) for piece, last, n in kept), ("", token, 0))), gained
 

@@ -37,6 +37,16 @@ def test_token_counts_equal_the_librarys(odd_docs):
     assert [r.doc_id for r in rows if r.over_limit] == [5]
 
 
+def test_token_counts_of_made_up_words_equal_the_librarys():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = queries.tokenizer("piece_bpe_32k.model")
+    library, counter = sentencepiece.SentencePieceProcessor(model_file=model), token_counts.TokenCounter(model)
+    choose = random.Random(7)
+    pieces = [piece for piece in counter.score if len(piece) < 6]
+    words = ["".join(choose.choices(pieces, k=4)) + "".join(choose.choices("aeinrst.", k=choose.randrange(9))) for _ in range(3000)]
+    assert [counter.count(word) for word in words] == [len(ids) for ids in library.encode(words)]
+
+
 def test_encoding_equals_the_librarys_and_decodes(odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = queries.tokenizer("byte_bpe_50k.json")
