@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.speed import CLEAR_FROM
@@ -115,3 +117,36 @@ def merge_forecasts(old: DataFrame, run: DataFrame) -> DataFrame:
         fresh.select("as_of", "target_id"), ["as_of", "target_id"], "left_anti"
     ).withColumn("origin", F.lit("store"))
     return fresh.unionByName(kept)
+
+
+def poisson_draw(*keys: Column) -> Column:
+    """A number from the Poisson distribution with mean 1 that depends on ``keys`` alone."""
+    uniform = F.pmod(F.xxhash64(*keys), F.lit(1 << 53)) / float(1 << 53)
+    below = [sum(math.exp(-1) / math.factorial(i) for i in range(n + 1)) for n in range(16)]
+    return sum(((uniform >= F.lit(share)).cast("int") for share in below), F.lit(0))
+
+
+def model_skill(scored: DataFrame, series: DataFrame, resamples: int = 2000, seed: int = 11) -> DataFrame:
+    """How much better each target's model is than expecting its road to stay as last seen.
+
+    ``scored`` has target_id, version, anchor_ts, label and prediction. Rows of targets never seen before the
+    anchor are not judged. The bounds of the gain hold 95 % of its values when whole hours are drawn again, so
+    that the likeness of neighbouring minutes does not make the result look more certain than it is.
+    """
+    own = series.join(scored.select(F.col("target_id").alias("monitor_id")).distinct(), "monitor_id", "left_semi")
+    before = F.lag("speed_class").over(Window.partitionBy("monitor_id").orderBy("bucket_ts"))
+    seen = own.select(F.col("monitor_id").alias("target_id"), F.col("bucket_ts").alias("anchor_ts"), before.alias("last_seen")).filter("last_seen IS NOT NULL")
+    hours = scored.join(seen, ["target_id", "anchor_ts"]).groupBy("target_id", "version", F.date_trunc("hour", "anchor_ts").alias("hour")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("model"), F.count_if(F.col("last_seen") == F.col("label")).alias("last")
+    )
+    # Sample 0 is the data themselves. All samples of a target are summed where its hours lie.
+    samples = hours.repartition("target_id").withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    times = F.when(F.col("sample") == 0, 1).otherwise(poisson_draw(F.lit(seed), F.col("hour"), F.col("sample")))
+    sums = samples.withColumn("times", times).groupBy("target_id", "version", "sample").agg(*[F.sum(F.col(c) * F.col("times")).alias(c) for c in ("n", "model", "last")])
+    gains = sums.filter("n > 0").withColumn("gain", (F.col("model") - F.col("last")) / F.col("n"))
+    whole = lambda column: F.max(F.when(F.col("sample") == 0, column))
+    bound = lambda share: F.percentile(F.when(F.col("sample") > 0, F.col("gain")), share)
+    return gains.groupBy("target_id", "version").agg(
+        whole(F.col("n")).alias("n_eval"), whole(F.col("model") / F.col("n")).alias("model_accuracy"), whole(F.col("last") / F.col("n")).alias("last_seen_accuracy"),
+        whole(F.col("gain")).alias("gain"), bound(0.025).alias("gain_low"), bound(0.975).alias("gain_high"),
+    )

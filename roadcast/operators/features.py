@@ -15,6 +15,7 @@ survive. No anchor ever waits on a scan of the whole series.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,10 +107,13 @@ def feature_vectors(
     )
     if window is not None:
         fed = fed.filter(F.col("anchor_ts").between(F.lit(window[0]), F.lit(window[1])))
-    keys = [c for c in anchors.columns]
+    return with_features(anchors, fed, lags * positions, fill)
+
+
+def with_features(anchors: DataFrame, fed: DataFrame, n_slots: int = LAGS * POSITIONS, fill: float = FILL) -> DataFrame:
+    """Add ``features`` to ``anchors`` from the values fed to them (target_id, anchor_ts, slot, value)."""
     joined = anchors.join(fed, ["target_id", "anchor_ts"], "left")
-    n_slots = lags * positions
-    return joined.groupBy(*keys).agg(F.array(*_pivot(F.col("slot"), F.col("value"), n_slots, fill)).alias("features"))
+    return joined.groupBy(*anchors.columns).agg(F.array(*_pivot(F.col("slot"), F.col("value"), n_slots, fill)).alias("features"))
 
 
 def present_count(features: Column, fill: float = FILL) -> Column:
@@ -187,6 +191,17 @@ def labeled_anchors(
     )
 
 
+def examples_by_lead_time(series: DataFrame, links: DataFrame, first: dt.datetime, last: dt.datetime, leads: list[int]) -> DataFrame:
+    """Examples for forecasts ``leads`` minutes ahead: an anchor's features, built once, with the label of each later minute."""
+    labels = reduce(
+        DataFrame.unionByName,
+        (labeled_anchors(series, links, first, last, gap).select("target_id", "anchor_ts", F.lit(gap).alias("lead_minutes"), "label") for gap in leads),
+    )
+    anchors = labels.groupBy("target_id", "anchor_ts").agg(F.collect_list(F.struct("lead_minutes", "label")).alias("labels"))
+    vectors = feature_vectors(anchors, links, series, window=(first, last))
+    return vectors.select("target_id", "anchor_ts", "features", F.inline("labels"))
+
+
 def on_grid(ts: Column, first: dt.datetime, step: dt.timedelta) -> Column:
     return ((F.unix_seconds(ts) - F.lit(int(first.replace(tzinfo=dt.timezone.utc).timestamp()))) % F.lit(int(step.total_seconds()))) == 0
 

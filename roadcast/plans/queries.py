@@ -17,6 +17,7 @@ from roadcast.operators import buckets as B
 from roadcast.operators import congestion as C
 from roadcast.operators import evaluation as E
 from roadcast.operators import features as Fe
+from roadcast.operators import lateness as La
 from roadcast.operators import models as M
 from roadcast.operators import monitoring as Mo
 from roadcast.operators import records as R
@@ -24,6 +25,7 @@ from roadcast.operators import store_log as S
 from roadcast.operators import topology as T
 from roadcast.operators.requests import parse_requests as _parse_requests
 from roadcast.plans import forecasting as Fc
+from roadcast.plans import shared_model as Sh
 from roadcast.plans import training as Tr
 from roadcast.plans.migration import migrate_old_store as _migrate
 from roadcast.plans.inputs import (
@@ -123,6 +125,14 @@ def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_message_rate(spark, f"{out}/updates")
 
 
+def stream_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the records through the lag monitor and reads each partition's lag after every five seconds of arrivals."""
+    out = fresh_path(spark, "partition_lag")
+    stream = J.read_records_stream(spark, table_path(data_dir, "traffic_records"))
+    J.run_partition_lag(stream, f"{out}/arrivals", f"{out}/checkpoint", available_now=True).awaitTermination()
+    return J.read_partition_lag(spark, f"{out}/arrivals")
+
+
 def stream_congestion_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the records through live forecasting and reads the forecasts as they stand at the end."""
     inp, out = Inputs(spark, data_dir), fresh_path(spark, "live_forecasts")
@@ -356,6 +366,38 @@ def promote_best_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tr.promote_best_versions(spark, examples, inp.versions, inp.weights, fresh_path(spark, "promotion"))
 
 
+def train_by_lead_time(
+    spark: SparkSession, data_dir: str, split_at: dt.datetime = RUN_TIME, leads: tuple[int, ...] = (0, 1, 5, 15, 30)
+) -> DataFrame:
+    """How well congestion can be forecast so many minutes ahead, with a model per target and lead time."""
+    inp = Inputs(spark, data_dir)
+    return Tr.train_by_lead_time(spark, inp.series, inp.links, FULL_SPAN, split_at, list(leads), fresh_path(spark, "lead_times"))
+
+
+def train_shared_model(spark: SparkSession, data_dir: str, split_at: dt.datetime = RUN_TIME) -> DataFrame:
+    """Trains one model for all targets, compares it with their own, and forecasts with it where there is none."""
+    inp, out = Inputs(spark, data_dir), fresh_path(spark, "shared_model")
+    own = M.serving_models(inp.versions, inp.weights)
+    compared = Sh.train_shared_model(spark, training_examples_full_span(spark, data_dir), own, split_at, out)
+    Sh.forecast_without_own_model(spark, inp.requests, inp.links, inp.series, own, out)
+    return compared
+
+
+def model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each current model beats the guess that its road stays as last seen, judged on data newer than the model."""
+    inp = Inputs(spark, data_dir)
+    scored = M.score(training_examples_full_span(spark, data_dir), M.serving_models(inp.versions, inp.weights))
+    trained = current_models(spark, data_dir).select("target_id", "trained_at")
+    return E.model_skill(scored.join(trained, "target_id").filter("trained_at < anchor_ts"), inp.series)
+
+
+def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often late data would have changed a live forecast, per target and day."""
+    inp = Inputs(spark, data_dir)
+    examples, models = training_examples_full_span(spark, data_dir), M.serving_models(inp.versions, inp.weights)
+    return La.late_data_impact(examples, inp.links, inp.readings, inp.store_writes, models)
+
+
 def label_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.label_class_distribution(training_examples(spark, data_dir))
 

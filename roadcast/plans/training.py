@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import predict
+from roadcast.functions.speed import is_clear
 from roadcast.operators import features as Fe
 from roadcast.operators import fitting
 from roadcast.operators import models as M
@@ -207,6 +208,15 @@ def walk_forward(
         .withColumn("day", F.date_add("on", F.col("ahead"))).withColumn("lookback_hours", F.col("n") * 24).filter(in_span)
     )
     test = dated.withColumn("n", lookbacks).withColumn("lookback_hours", F.col("n") * 24).withColumn("day", F.col("on")).filter(in_span)
+    tested = fit_and_test(spark, train, test, fold, "day", out_root)
+    return tested.select(*fold, "n_train", "n_test", "accuracy", "baseline_accuracy")
+
+
+def fit_and_test(spark: SparkSession, train: DataFrame, test: DataFrame, fold: list[str], apart: str, out_root: str) -> DataFrame:
+    """Fit a model on each fold's training rows, save its weights, and measure the saved model on the fold's test rows.
+
+    Folds that differ in the key ``apart`` have no influence on each other. Folds without training or test rows go to ``skipped``.
+    """
     per_label = train.groupBy(*fold, "label").agg(F.count("*").alias("n"))
     trained = per_label.groupBy(*fold).agg(F.sum("n").alias("n_train"), (-F.max(F.struct("n", (-F.col("label")).alias("least")))["least"]).alias("top"))
     tested = test.groupBy(*fold).agg(F.count("*").alias("n_test"))
@@ -221,9 +231,25 @@ def walk_forward(
     scored = test.join(matrices, fold).withColumn("prediction", predict(F.col("W"), F.col("features")))
     hits = scored.join(complete.select(*fold, "top"), fold).groupBy(*fold).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy"),
+        F.avg((is_clear(F.col("prediction")) == is_clear(F.col("label"))).cast("int")).alias("clear_accuracy"),
         F.avg((F.col("label") == F.col("top")).cast("int")).alias("baseline_accuracy"),
     )
-    return complete.join(hits, fold).select(*fold, "n_train", "n_test", "accuracy", "baseline_accuracy")
+    return complete.join(hits, fold).select(*fold, "n_train", "n_test", "accuracy", "clear_accuracy", "baseline_accuracy")
+
+
+def train_by_lead_time(
+    spark: SparkSession, series: DataFrame, links: DataFrame, span: tuple[dt.datetime, dt.datetime], split_at: dt.datetime, leads: list[int], out_root: str
+) -> DataFrame:
+    """For each target and lead time, fit on what was known before ``split_at`` and predict the time after it.
+
+    A training example's label lies before ``split_at``, a test example's anchor at or after it.
+    """
+    path = f"{out_root}/examples"
+    Fe.examples_by_lead_time(series, links, *span, leads).write.parquet(path)
+    examples = spark.read.parquet(path)
+    label_ts = Fe.shift(F.col("anchor_ts"), Fe.MINUTE, F.col("lead_minutes"))
+    train, test = examples.filter(label_ts < F.lit(split_at)), examples.filter(F.col("anchor_ts") >= F.lit(split_at))
+    return fit_and_test(spark, train, test, ["target_id", "lead_minutes"], "lead_minutes", out_root)
 
 
 def promote_best_versions(spark: SparkSession, examples: DataFrame, versions: DataFrame, weights: DataFrame, out_root: str) -> DataFrame:

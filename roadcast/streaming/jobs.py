@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -194,6 +194,40 @@ def read_message_rate(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
+def run_partition_lag(
+    stream: DataFrame, out_root: str, checkpoint: str, interval: int = 5, available_now: bool = False, trigger_interval: str = "5 seconds"
+) -> StreamingQuery:
+    """Note, as records arrive, each broker partition's newest arrival per ``interval`` seconds.
+
+    A maximum stays right however the input is cut up, ordered or delivered again, so the job needs no state.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        since = F.timestamp_seconds(F.floor(F.unix_seconds("kafka_ts") / interval) * interval)
+        newest = batch.groupBy(since.alias("batch_start"), "kafka_partition").agg(F.max("kafka_ts").alias("arrived"))
+        write_batch(newest, out_root, batch_id)
+
+    return start(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now, trigger_interval)
+
+
+def read_partition_lag(spark: SparkSession, out_root: str, interval: int = 5) -> DataFrame:
+    """After each interval with arrivals, how far every partition seen so far is behind the newest arrival."""
+    rows = read_batches(spark, out_root, "batch_start timestamp, kafka_partition int, arrived timestamp")
+    rows = rows.groupBy("batch_start", "kafka_partition").agg(F.max("arrived").alias("arrived"))
+    last, step = rows.agg(F.max("batch_start")).first()[0], F.make_dt_interval(secs=F.lit(interval))
+    so_far = Window.partitionBy("kafka_partition").orderBy("batch_start")
+    held = rows.select(
+        "kafka_partition", "batch_start", F.max("arrived").over(so_far).alias("partition_ts"),
+        F.coalesce(F.lead("batch_start").over(so_far) - step, F.lit(last).cast("timestamp")).alias("until"),
+    )
+    # A partition keeps its newest arrival until its next one.
+    filled = held.select("kafka_partition", "partition_ts", F.explode(F.sequence("batch_start", "until", step)).alias("batch_start"))
+    filled = filled.join(rows.select("batch_start").distinct(), "batch_start", "left_semi")
+    newest = filled.groupBy("batch_start").agg(F.max("partition_ts").alias("newest_ts"))
+    lag = (F.unix_micros("newest_ts") - F.unix_micros("partition_ts")) / 1e6
+    return filled.join(newest, "batch_start").select("batch_start", "kafka_partition", "partition_ts", "newest_ts", lag.alias("lag_seconds"))
+
+
 def run_watermarked_minutes(
     stream: DataFrame, out_path: str, checkpoint: str, delay: str = "1 minute", available_now: bool = False,
     trigger_interval: str = "5 seconds",
