@@ -107,3 +107,21 @@ def test_empty_pages_leave_the_hosts_template(spark):
     rows = [(i, f"http://host.example/{i}", page) for i, page in enumerate(pages)]
     found = html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Article {i}" for i in range(6)} | {6: "", 7: "", 8: ""}
+
+
+def test_elements_that_a_part_of_their_class_marks_are_left_out():
+    article = "<h1>Title</h1><p>A text that is longer than what stands around it.</p>"
+    marked = ["div class='comment-list'", "ol class='commentlist'", "div class='site-header'", "div class='main-nav'", "div class='cookie-notice-text'", "div class=sidebar-left", "form action='/'"]
+    for start in marked:
+        end = start.split()[0]
+        assert html_template.main_text(f"<div>{article}</div><{start}><div>other</div></{end}>", None, set()).split("\n")[0::2] == ["Title"]
+        assert html_template.main_text(f"<{start}>{article}</{end}>", None, set()).startswith("Title\nA text")
+
+
+def test_each_layout_of_a_host_has_its_template(spark):
+    like = [f"<body><div>Site name</div><div class=text><p>Article {i}</p></div></body>" for i in range(8)]
+    other = [f"<body><section>Our shop</section><section class=goods><p>Thing {i}</p></section></body>" for i in range(5)]
+    pages = like + other + ["<body><p>Not found</p></body>"]
+    rows = [(i, f"http://host.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(found)] == [f"Article {i}" for i in range(8)] + [f"Thing {i}" for i in range(5)] + ["Not found"]
