@@ -226,7 +226,7 @@ def fit_and_test(spark: SparkSession, train: DataFrame, test: DataFrame, fold: l
     complete = folds.filter("n_train > 0 and n_test > 0")
     folds.join(complete, fold, "left_anti").select(*fold, "n_train", "n_test").write.parquet(f"{out_root}/skipped")
 
-    M.fit_models(train.join(complete, fold, "left_semi"), keys=tuple(fold), apart="day").write.parquet(f"{out_root}/models")
+    M.fit_models(train.join(complete, fold, "left_semi"), keys=tuple(fold), apart=apart).write.parquet(f"{out_root}/models")
     matrices = M.weight_matrices(spark.read.parquet(f"{out_root}/models"), fold)
     scored = test.join(matrices, fold).withColumn("prediction", predict(F.col("W"), F.col("features")))
     hits = scored.join(complete.select(*fold, "top"), fold).groupBy(*fold).agg(
