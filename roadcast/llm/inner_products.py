@@ -103,12 +103,16 @@ def _search(k: int):
 
 
 def _top(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Every block of queries meets every block of candidates; the lanes spread these meetings over the tasks."""
+    """Every block of queries meets every block of candidates; the lanes spread these meetings over the tasks.
+
+    Query blocks are small in files, but not once they are unpacked and repeated for each lane. So they are shuffled to
+    their lanes, and never sent through Spark's driver to every task.
+    """
     lanes = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = queries.select("dim", *(F.col(c).alias(f"q_{c}") for c in ("ids", "packed", "floors")))
     asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     dealt = candidates.withColumn("lane", F.pmod(F.xxhash64(F.get("ids", F.lit(0))), F.lit(lanes)).cast("int")).drop("floors")
-    found = dealt.join(asked, ["dim", "lane"]).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
+    found = dealt.join(asked.hint("merge"), ["dim", "lane"]).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -58,6 +58,12 @@ def test_inner_products_equal_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_no_side_of_a_product_search_is_broadcast(spark):
+    scaled = inner_products.scale_to_integers(spark.createDataFrame([*vectors(60).items()], "vec_id long, embedding array<float>"), 256)
+    found = inner_products.top_inner_products(scaled.where("vec_id % 50 = 0"), scaled, k=5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_graph_search_finds_nearest_vectors(spark):
     rows = vectors(600) | {i: [0.5] * 8 for i in range(1000, 1030)} | {2000: [0.0] * 8}  # many equal vectors, and a zero one
     table = spark.createDataFrame([*rows.items(), *ODD], "vec_id long, embedding array<double>")
