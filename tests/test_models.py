@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadcast.plans import training as Tr
 from roadcast.plans import queries as Q
-from roadcast.functions.scoring import predict
+from roadcast.functions.scoring import log_loss, predict
 from roadcast.operators import models as M
 from roadcast.operators import fitting
 
@@ -92,6 +92,14 @@ def test_ties_go_to_lowest_class(spark):
     assert df.select(predict(F.col("W"), F.col("f")).alias("p")).first()["p"] == 1
 
 
+def test_scores_of_a_row_are_computed_once(spark):
+    df = spark.createDataFrame([([[0.0] * 2, [1.0, 0.0], [0.0, 3.0]], [1.0, 1.0], 1)], "W array<array<double>>, f array<double>, label int")
+    for value, expected in ((predict(F.col("W"), F.col("f")), 2), (log_loss("W", "f", "label"), math.log(1 + math.exp(-1) + math.exp(2)))):
+        found = df.select(value.alias("x"))
+        assert found._jdf.queryExecution().analyzed().toString().count("zip_with(") == 1
+        assert abs(found.first().x - expected) < 1e-12
+
+
 def _versions(spark):
     rows = [
         ("0005", "v1", dt.datetime(2026, 3, 1, tzinfo=UTC), 0.5, "p1"),
