@@ -30,7 +30,7 @@ GROUPS_PER_FIT = 1000
 MAX_ITER = 200
 #: Examples of a task, roughly: every pass runs a task for each part.
 PART = 20_000
-#: Fits of single targets that run at a time.
+#: Fits that run at a time: passes over few examples would leave most of a cluster idle.
 FITS_AT_A_TIME = 8
 
 
@@ -62,18 +62,15 @@ def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITE
     spark = train_rows.sparkSession
     rows = train_rows.select(*keys, "features", "label")
     groups = sorted(rows.groupBy(*keys).agg(F.count("*").alias("n")).collect(), key=lambda row: tuple(map(str, row)))
-    weights: dict[tuple, np.ndarray] = {}
-    fits: dict = {}
-    for row in groups:
-        fits.setdefault(row[apart] if apart else None, []).append(row)
-    for together in (fit[start : start + GROUPS_PER_FIT] for fit in fits.values() for start in range(0, len(fit), GROUPS_PER_FIT)):
+    types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
+    slots = [f"slot_{i}" for i in range(N_FEATURES)]
+
+    def fit(together: list) -> dict[tuple, np.ndarray]:
         chunk = [tuple(row)[:-1] for row in together]
         places = [(*key, i, 1.0 / row.n) for i, (key, row) in enumerate(zip(chunk, together))]
-        types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
         parts = sum(row.n for row in together) // PART + 1
         placed = rows.join(spark.createDataFrame(places, f"{types}, place int, weight double"), keys).coalesce(parts)
         placed = placed.sortWithinPartitions("place", "features", "label")  # sums in one order give the same weights again
-        slots = [f"slot_{i}" for i in range(N_FEATURES)]
         columns = placed.select(
             *keys, "features", F.col("label").alias("speed_class"), _nominal(F.col("label"), N_CLASSES, "label"), "weight",
             _nominal(F.col("place"), len(chunk) + 1, "place"), *[F.col("features")[i].alias(slot) for i, slot in enumerate(slots)],
@@ -86,7 +83,16 @@ def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITE
         losses = mean_log_loss(columns.select(*keys, "features", F.col("speed_class").alias("label")), _weight_rows(spark, rows.select(*keys), fitted), keys)
         for row in losses.where(~(F.col("log_loss") <= math.log(N_CLASSES))).select(*keys).collect():
             fitted[tuple(row)] = np.zeros((N_CLASSES, N_FEATURES))
-        weights |= fitted
+        return fitted
+
+    fits: dict = {}
+    for row in groups:
+        fits.setdefault(row[apart] if apart else None, []).append(row)
+    chunks = [of_one[start : start + GROUPS_PER_FIT] for of_one in fits.values() for start in range(0, len(of_one), GROUPS_PER_FIT)]
+    weights: dict[tuple, np.ndarray] = {}
+    with ThreadPool(FITS_AT_A_TIME) as pool:
+        for fitted in pool.map(inheritable_thread_target(spark)(fit), chunks):
+            weights |= fitted
     return _weight_rows(spark, rows.select(*keys), weights)
 
 

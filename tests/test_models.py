@@ -100,6 +100,35 @@ def test_scores_of_a_row_are_computed_once(spark):
         assert abs(found.first().x - expected) < 1e-12
 
 
+def test_fits_that_are_apart_run_at_a_time_and_equal_those_run_alone(spark, monkeypatch):
+    running, most = [], []
+    estimator = fitting._estimator
+
+    def noted(*args):
+        made = estimator(*args)
+        fit = made._fit
+
+        def fit_noted(rows):
+            running.append(1)
+            most.append(len(running))
+            try:
+                return fit(rows)
+            finally:
+                running.pop()
+
+        made._fit = fit_noted
+        return made
+
+    monkeypatch.setattr(fitting, "_estimator", noted)
+    rows = [("0005", day, v.tolist(), int(c)) for day in (1, 2, 3) for v, c in zip(*_learnable(60, seed=day))]
+    train = spark.createDataFrame(rows, "target_id string, day int, features array<double>, label int")
+    keys = ["target_id", "day", "speed_class"]
+    joint = M.fit_models(train, max_iter=10, keys=("target_id", "day"), apart="day").orderBy(*keys).collect()
+    assert max(most) > 1
+    alone = [row for day in (1, 2, 3) for row in M.fit_models(train.where(F.col("day") == day), max_iter=10, keys=("target_id", "day"), apart="day").orderBy(*keys).collect()]
+    assert joint == sorted(alone, key=lambda row: (row.target_id, row.day, row.speed_class))
+
+
 def _versions(spark):
     rows = [
         ("0005", "v1", dt.datetime(2026, 3, 1, tzinfo=UTC), 0.5, "p1"),
