@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import log_loss
+from roadcast.session import work_dir
 
 N_CLASSES = 11
 N_FEATURES = 15
@@ -60,6 +61,7 @@ def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITE
     Spark ML gives no weight to a slot that is the same in all fitted rows.
     """
     spark = train_rows.sparkSession
+    work_dir(spark)  # where the checkpoints go
     rows = train_rows.select(*keys, "features", "label")
     groups = sorted(rows.groupBy(*keys).agg(F.count("*").alias("n")).collect(), key=lambda row: tuple(map(str, row)))
     types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
@@ -77,7 +79,9 @@ def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITE
         )
         columns = VectorAssembler(inputCols=slots, outputCol="slots").transform(columns)
         columns = Interaction(inputCols=["place", "slots"], outputCol="vector").transform(columns)
-        model = _estimator(max_iter, "weight").fit(columns.select("vector", "label", "weight"))
+        # Every pass sends its plan to each task: so without the steps before it, and without the names of a vector's thousands of places.
+        unnamed = columns.select(F.col("vector").alias("vector", metadata={}), "label", "weight").checkpoint()
+        model = _estimator(max_iter, "weight").fit(unnamed)
         matrix = model.coefficientMatrix.toArray().reshape(N_CLASSES, len(chunk) + 1, N_FEATURES)  # Spark ML takes a column of one value for a number
         fitted = {key: matrix[:, i] for i, key in enumerate(chunk)}
         losses = mean_log_loss(columns.select(*keys, "features", F.col("speed_class").alias("label")), _weight_rows(spark, rows.select(*keys), fitted), keys)

@@ -139,6 +139,15 @@ def _versions(spark):
     return spark.createDataFrame(rows, "target_id string, version string, trained_at timestamp, accuracy double, model_path string")
 
 
+def test_passes_of_a_fit_carry_no_slot_names_and_no_earlier_steps(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"{i % 3}", [float(i % 7)] * 15, i % 4) for i in range(60)], "target_id string, features array<double>, label int")
+    fitted, fit = [], fitting.LogisticRegression.fit
+    monkeypatch.setattr(fitting.LogisticRegression, "fit", lambda self, data: fitted.append(data) or fit(self, data))
+    assert fitting.fit_together(rows, ["target_id"], max_iter=2).count() == 3 * fitting.N_CLASSES
+    assert fitted[0].schema["vector"].metadata == {}
+    assert "UDF" not in fitted[0]._jdf.queryExecution().toString()
+
+
 def test_accept_models_replay(spark):
     got = {(r["target_id"], r["version"]): (r["accepted"], r["previous_current"], r["current_after"]) for r in M.accept_models(_versions(spark)).collect()}
     assert got[("0005", "v1")] == (True, None, "v1")
