@@ -111,3 +111,10 @@ def test_the_speed_of_the_object_itself_counts(spark):
     texts = {r.kafka_offset: r.speed_text for r in R.parse_messages(records).collect()}
     reasons = {r.kafka_offset: r.reason for r in R.classify_records(records).collect()}
     assert [(texts[i], reasons[i]) for i in range(len(cases))] == list(cases.values())
+
+
+def test_only_single_fields_are_asked_for_their_type(spark):
+    """The type of a whole payload would spell out all its fields, for every record."""
+    plan = R.parse_messages(spark.createDataFrame([], TRAFFIC_RECORDS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct<monitor_id:variant" in plan.replace(" ", "").lower() or "monitor_id,VariantType" in plan
+    assert "OBJECT" not in plan
