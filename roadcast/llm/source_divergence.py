@@ -24,7 +24,7 @@ from roadcast.llm.storage import stored
 #: Bytes of a text as its terms see them: A-Z lower-cased, other letters and all of UTF-8's longer characters kept, the rest space.
 TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 #: Different terms that a task counts before it passes its counts on.
-HELD = 500_000
+HELD = 50_000
 #: Indicator columns of one product.
 WIDTH = 1024
 #: Counts that a block of terms holds, at least.
@@ -38,21 +38,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term, by language and source, as far as this task has seen them."""
 
     def passed_on() -> pa.RecordBatch:
-        rows = [(*group, term, n, docs[group][term]) for group, counts in words.items() for term, n in counts.items()]
-        names, types = ["lang", "source", "term", "n", "n_docs"], [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-        columns = zip(*rows) if rows else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(column, type) for column, type in zip(columns, types)], names)
-
-    words, docs = defaultdict(Counter), defaultdict(Counter)
+        groups = [(*group, len(counts)) for group, counts in words.items()]
+        lang, source = (pa.array([group[i] for group in groups for _ in range(group[2])], pa.string()) for i in (0, 1))
+        term = pa.array((term for counts in words.values() for term in counts), pa.binary())
+        n = pa.array((n for counts in words.values() for n in counts.values()), pa.int64())
+        n_docs = pa.array((docs[group][term] for group, counts in words.items() for term in counts), pa.int64())
+        return pa.RecordBatch.from_arrays([lang, source, term, n, n_docs], ["lang", "source", "term", "n", "n_docs"])
+
+    words, docs, held = defaultdict(Counter), defaultdict(Counter), 0
     for batch in batches:
-        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
+        for row in range(len(batch)):
+            lang, source, text = (column[row].as_py() for column in batch.columns)
             terms = text.translate(TERM_BYTES).split()
-            words[lang, source].update(terms)
+            counts = words[lang, source]
+            held -= len(counts)
+            counts.update(terms)
+            held += len(counts)
             docs[lang, source].update(set(terms))
-        if sum(map(len, words.values())) > HELD:
-            yield passed_on()
-            words.clear()
-            docs.clear()
+            if held > HELD:
+                yield passed_on()
+                words.clear()
+                docs.clear()
+                held = 0
     yield passed_on()
 
 

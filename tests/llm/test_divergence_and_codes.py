@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from math import floor
 
 import numpy as np
+import pyarrow as pa
 
 from roadcast.llm import source_divergence as D
 from roadcast.llm import vector_codes as V
@@ -124,3 +125,16 @@ def test_odd_vectors_have_codes(spark):
     found = V.compress_vectors(table).collect()
     assert len(found) == len(rows)
     assert {row.vec_id: row.code for row in found}[3] == "00000000"
+
+
+def test_counts_are_passed_on_within_a_batch(monkeypatch):
+    monkeypatch.setattr(D, "HELD", 100)
+    texts = [" ".join(chr(97 + i % 26) + chr(97 + k % 26) + chr(97 + k // 26) for k in range(60)).encode() for i in range(30)]
+    batch = pa.record_batch([pa.array(["en"] * 30), pa.array(["a", "b"] * 15), pa.array(texts)], ["lang", "source", "text"])
+    parts = list(D._count([batch]))
+    assert max(map(len, parts)) <= 160
+    found = Counter()
+    for lang, source, term, n, n_docs in (row.values() for part in parts for row in part.to_pylist()):
+        assert lang == "en" and n == n_docs
+        found[source, term] += n
+    assert found == Counter((("a", "b")[i % 2], term) for i, text in enumerate(texts) for term in text.split())
