@@ -151,14 +151,17 @@ def vehicle_volume_by_road_hour(series: DataFrame, monitors: DataFrame) -> DataF
 
 
 def hourly_speed_vectors(series: DataFrame, fill: float = -1.0) -> DataFrame:
-    """Per monitor and hour, the 60 minute speeds in order, ``fill`` where a minute has no row."""
+    """Per monitor and hour, the 60 minute speeds in order, ``fill`` where a minute has no row.
+
+    An hour's rows are brought together first: a vector begun in each task would send 60 values for every minute.
+    """
     keyed = series.select(
         "monitor_id",
         F.date_trunc("hour", "bucket_ts").alias("hour_ts"),
         F.minute("bucket_ts").alias("k"),
         "avg_speed",
         "vehicle_count",
-    )
+    ).repartition("monitor_id", "hour_ts")
     speeds = F.array(*[F.coalesce(F.max(F.when(F.col("k") == m, F.col("avg_speed"))), F.lit(fill)) for m in range(60)])
     return keyed.groupBy("monitor_id", "hour_ts").agg(
         speeds.alias("speeds"), F.count(F.lit(1)).cast("int").alias("n_present"), F.sum("vehicle_count").alias("vehicles")

@@ -4,6 +4,7 @@ import datetime as dt
 
 from roadcast.functions.speed import with_congestion
 from roadcast.operators import buckets as B
+from roadcast.operators import congestion as C
 from roadcast.operators import store_log as S
 
 
@@ -70,3 +71,15 @@ def test_store_latest_write_wins_and_bad_values(spark):
     assert got == [("0005", 84, 2)]
     rejects = {r["key"] for r in S.store_series_rejects(df).collect()}
     assert rejects == {"20260306_0006", "20260306_0007"}
+
+
+def test_hourly_vectors_are_built_where_an_hour_is_complete(spark):
+    hour = dt.datetime(2026, 3, 10, 7, tzinfo=dt.timezone.utc)
+    rows = [("0005", hour + dt.timedelta(minutes=m), m * 3, 3) for m in range(0, 80, 2)]
+    series = with_congestion(spark.createDataFrame(rows, "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint"))
+    vectors = C.hourly_speed_vectors(series.repartition(4))
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate(") < plan.index("Exchange")  # rows are shuffled, not vectors of one minute each
+    first, second = vectors.orderBy("hour_ts").collect()
+    assert first.speeds == [float(m) if m % 2 == 0 else -1.0 for m in range(60)] and (first.n_present, first.vehicles) == (30, 90)
+    assert second.speeds[:3] == [60.0, -1.0, 62.0] and (second.n_present, second.vehicles) == (10, 30)
