@@ -61,14 +61,8 @@ def read_records_stream(
 def _write_new(
     stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, trigger_interval: str
 ) -> StreamingQuery:
-    """Call ``write`` with the new records of each batch."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # a job may write several tables from one batch
-        write(batch, batch_id)
-        batch.unpersist()
-
-    return start(new_records(stream).writeStream.foreachBatch(per_batch), checkpoint, available_now, trigger_interval)
+    """Call ``write`` with the new records of each batch. To read them more than once, it has to keep them."""
+    return start(new_records(stream).writeStream.foreachBatch(write), checkpoint, available_now, trigger_interval)
 
 
 def _classified(stream: DataFrame) -> DataFrame:
@@ -86,8 +80,10 @@ def run_ingest(
     """Validate, quarantine rejects, and add each batch's minute totals to the bucket store."""
 
     def write(records: DataFrame, batch_id: int) -> None:
+        records.persist()
         write_batch(R.rejects_only(records), quarantine_root, batch_id)
         store.write_delta(B.minute_totals(R.readings_only(records)), store_root, batch_id, "bucket_ts")
+        records.unpersist()
 
     return _write_new(_classified(stream), write, checkpoint, available_now, trigger_interval)
 
@@ -124,10 +120,10 @@ def run_sliding_ingest(
     """The original ingest: sliding-window totals per batch, added to a window store."""
 
     def write(records: DataFrame, batch_id: int) -> None:
-        windows = B.sliding_window_totals(R.readings_only(records), size, slide)
-        store.write_delta(windows, store_root, batch_id, "window_end")
+        store.write_delta(B.sliding_window_totals(records, size, slide), store_root, batch_id, "window_end")
 
-    return _write_new(_classified(stream), write, checkpoint, available_now, trigger_interval)
+    readings = R.readings_only(_classified(stream)).select(*R.RECORD_KEY, "monitor_id", "speed", "ts")
+    return _write_new(readings, write, checkpoint, available_now, trigger_interval)
 
 
 def read_last_windows(spark: SparkSession, store_root: str) -> DataFrame:

@@ -81,6 +81,16 @@ def test_landing_and_sliding_ingest(spark, sf_small, scratch):
     assert sorted(J.read_last_windows(spark, f"{root}/windows").collect()) == sorted(want.collect())
 
 
+def test_sliding_ingest_tells_new_readings_by_what_windows_need(spark, sf_small, scratch, monkeypatch):
+    seen, new_records = [], J.new_records
+    monkeypatch.setattr(J, "new_records", lambda stream: seen.append(stream.columns) or new_records(stream))
+    stream = J.read_records_stream(spark, f"{sf_small}/traffic_records.parquet")
+    J.run_sliding_ingest(stream, f"{scratch}/windows", f"{scratch}/chk", available_now=True).awaitTermination()
+    assert seen == [["kafka_partition", "kafka_offset", "monitor_id", "speed", "ts"]]
+    want = B.last_window_per_minute(B.sliding_window_totals(R.valid_readings(read_table(spark, sf_small, "traffic_records"))))
+    assert sorted(J.read_last_windows(spark, f"{scratch}/windows").collect()) == sorted(want.collect())
+
+
 def test_unfinished_attempt_is_not_read_and_compaction_ignores_newer_batches(spark, scratch, monkeypatch):
     schema = "monitor_id string, bucket_ts timestamp, speed_sum bigint, vehicle_count bigint"
     rows = spark.createDataFrame([("0005", 10, 1)], "monitor_id string, speed_sum bigint, vehicle_count bigint")
