@@ -219,6 +219,20 @@ def test_single_fits_load_back_and_predict_the_same(spark, scratch):
         assert own.where("ours != prediction").count() == 0 and own.count() == 80
 
 
+def test_single_models_are_read_back_in_one_step(spark, scratch, monkeypatch):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    targets = ["0005", "５", "50%25 c"]
+    rows = [(target, [float(i + k)] * 15, i % 2) for k, target in enumerate(targets) for i in range(6)]
+    spark.createDataFrame(rows, "target_id string, features array<double>, label int").write.partitionBy("target_id").parquet(f"{scratch}/rows")
+    load = LogisticRegressionModel.load
+    monkeypatch.setattr(LogisticRegressionModel, "load", None)  # a step for each model
+    weights = fitting.fit_apart(spark, f"{scratch}/rows", targets, f"{scratch}/models").orderBy("speed_class").collect()
+    for target in targets:
+        saved = load(fitting.model_path(f"{scratch}/models", target)).coefficientMatrix.toArray()
+        assert np.array_equal(saved, [row.weights for row in weights if row.target_id == target])
+
+
 def test_single_and_joint_fits_of_the_training_job(spark, sf_mid):
     found = Q.train_speed_models_spark_ml(spark, sf_mid).collect()
     assert {r.target_id for r in found} == {r.target_id for r in Q.trainable_targets(spark, sf_mid).where("trainable").collect()}
