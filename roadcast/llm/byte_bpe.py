@@ -145,7 +145,7 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
     return [] if least is None else [row.word for row in totals.where(F.col("n") >= least).select("word").collect()]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # with its remembered chunks, each takes about a hundred megabytes of a worker
 def encoder(vocabulary_file: str, lexicon_name: str | None = None) -> ByteBpe:
     return ByteBpe(vocabulary_file, Lexicon(SparkFiles.get(lexicon_name)) if lexicon_name else None)
 
@@ -176,13 +176,16 @@ def encode_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(vocabulary_file, lexicon_name)
         gc.disable()  # the rules and remembered chunks stay; scanning them for garbage again and again takes long
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                ids = [bpe.encode(text.as_py() or "") for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array(bpe.decode(ids), pa.string())], ["id", "ids", "decoded"]
-                )
+        try:
+            for batch in batches:
+                for start in range(0, len(batch), 256):
+                    part = batch.slice(start, 256)
+                    ids = [bpe.encode(text.as_py() or "") for text in part.column(1)]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0), pa.array(ids, pa.binary()), pa.array(bpe.decode(ids), pa.string())], ["id", "ids", "decoded"]
+                    )
+        finally:
+            gc.enable()  # the worker goes on with other tasks
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()

@@ -43,7 +43,7 @@ def shingle_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in blocks(batch.column(1).to_pylist()):
+            for at, texts in blocks(batch.column(1)):
                 sets = list(shingle_sets(texts, size))
                 whole = [int((s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -58,7 +58,7 @@ def _sketches(size: int):
 def _full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in blocks(batch.column(1).to_pylist()):
+            for at, texts in blocks(batch.column(1)):
                 sets = pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), sets], ["id", "shingles"])
 

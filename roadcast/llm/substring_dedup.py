@@ -28,6 +28,8 @@ ROUNDS = 4
 #: Words a symbol stands for at most. Each end of a passage can differ by 1, 2, 4 and 8 words in the four rounds.
 LONGEST = 8
 MARGIN = 15
+#: Texts that are cut before their rows are passed on.
+TOGETHER = 256
 SHORTEST_WINDOW = 2 * MARGIN + 2 * LONGEST - 1  # so that a whole symbol always lies between the margins
 
 
@@ -74,7 +76,7 @@ def _anchor_runs(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in blocks(batch.column(2).to_pylist()):
+            for at, texts in blocks(batch.column(2)):
                 words = Words(texts)
                 whole = np.flatnonzero(np.arange(len(words.hashes)) + window <= words.bounds[1:][words.text_of])
                 symbol, text = anchors(words, window)[whole], words.text_of[whole]
@@ -98,7 +100,7 @@ def _window_hashes(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stretches = batch.column(3)
-            for at, texts in blocks(batch.column(2).to_pylist()):
+            for at, texts in blocks(batch.column(2)):
                 words = Words(texts)
                 part = stretches.slice(at, len(texts))
                 first, n = (part.flatten().field(k).to_numpy() for k in ("first", "n"))
@@ -181,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, len(whole), TOGETHER)):
             done = [
                 (None, 0, 0) if text is None else cut_windows(text, starts, window, is_copy)
                 for text, starts, is_copy in zip(*(batch.column(i).to_pylist() for i in (text_at, len(names), len(names) + 1)))

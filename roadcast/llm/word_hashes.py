@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: The bytes that separate words: space, and tab to carriage return.
 SEPARATORS = bytes((0x20, *range(0x09, 0x0E)))
-#: Texts are gathered into blocks of about so many bytes; a longer text is a block of its own.
-BLOCK = 1 << 20
+#: Texts are gathered into blocks of about so many bytes; a longer text is a block of its own. Hashing a block takes some sixty times its size.
+BLOCK = 1 << 18
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -50,11 +51,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mix((sums[ends] - sums[starts]) * powers(inverse, n + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
-def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a list of texts into blocks of bounded size: (index of the first text, texts in UTF-8)."""
+def blocks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a column of texts into blocks of bounded size: (index of the first text, texts in UTF-8)."""
     first, block, size = 0, [], 0
     for i, text in enumerate(texts):
-        data = (text or "").encode()
+        data = text.as_buffer().to_pybytes() if text.is_valid else b""
         if block and size + len(data) > BLOCK:
             yield first, block
             first, block, size = i, [], 0

@@ -2,12 +2,14 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadcast.llm import byte_bpe, language_id, mixing, near_dedup, queries, substring_dedup, token_counts
+from roadcast.llm import byte_bpe, language_id, mixing, near_dedup, queries, substring_dedup, token_counts, word_hashes
 from roadcast.llm.lexicon import Lexicon, compile_lexicon
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -172,3 +174,16 @@ def test_mixture_takes_whole_epochs_and_a_prefix(spark):
 
 def test_tokenizer_folder_is_set():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_hashing_many_texts_takes_memory_for_few_at_a_time():
+    texts = pa.array([" ".join(f"word{i * j % 997}" for j in range(200)) for i in range(3000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["id", "text"])
+    tracemalloc.start()
+    try:
+        found = sum(len(part) for part in near_dedup._sketches(5)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(texts)
+    assert peak < 30e6
