@@ -13,6 +13,7 @@ from multiprocessing.pool import ThreadPool
 from urllib.parse import quote, unquote
 
 import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, VectorAssembler
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcast.functions.scoring import log_loss
-from roadcast.session import work_dir
+from roadcast.session import fresh_path, work_dir
 
 N_CLASSES = 11
 N_FEATURES = 15
@@ -48,10 +49,18 @@ def _nominal(column, n_values: int, name: str):
     return column.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})
 
 
+def _weight_types(keys: DataFrame) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in keys.schema) + ", speed_class int, weights array<double>"
+
+
 def _weight_rows(spark: SparkSession, keys: DataFrame, weights: dict[tuple, np.ndarray]) -> DataFrame:
-    rows = [(*key, c, w.tolist()) for key, matrix in weights.items() for c, w in enumerate(matrix)]
-    types = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in keys.schema)
-    return spark.createDataFrame(rows, f"{types}, speed_class int, weights array<double>")
+    if not weights:
+        return spark.createDataFrame([], _weight_types(keys))
+    columns = {name: pa.array([key[i] for key in weights for _ in range(N_CLASSES)]) for i, name in enumerate(keys.columns)}
+    flat = np.concatenate([matrix.ravel() for matrix in weights.values()])
+    columns["speed_class"] = pa.array(np.tile(np.arange(N_CLASSES, dtype=np.int32), len(weights)))
+    columns["weights"] = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, N_FEATURES, dtype=np.int32), flat)
+    return spark.createDataFrame(pa.table(columns), _weight_types(keys))
 
 
 def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITER, apart: str | None = None) -> DataFrame:
@@ -63,20 +72,27 @@ def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITE
     Spark ML gives no weight to a slot that is the same in all fitted rows.
     """
     spark = train_rows.sparkSession
-    work_dir(spark)  # where the checkpoints go
+    root = fresh_path(spark, "fits")
     rows = train_rows.select(*keys, "features", "label")
     groups = sorted(rows.groupBy(*keys).agg(F.count("*").alias("n")).collect(), key=lambda row: tuple(map(str, row)))
-    types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
+    fits: dict = {}
+    for row in groups:
+        fits.setdefault(row[apart] if apart else None, []).append(row)
+    chunks = [of_one[start : start + GROUPS_PER_FIT] for of_one in fits.values() for start in range(0, len(of_one), GROUPS_PER_FIT)]
+    if not chunks:
+        return _weight_rows(spark, rows.select(*keys), {})
+    _store_by_fit(rows, keys, chunks, f"{root}/rows")
+    stored = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rows.schema) + ", place int, weight double, part int"
     slots = [f"slot_{i}" for i in range(N_FEATURES)]
 
-    def fit(together: list) -> dict[tuple, np.ndarray]:
+    def fit(number: int) -> None:
+        together = chunks[number]
         chunk = [tuple(row)[:-1] for row in together]
-        places = [(*key, i, 1.0 / row.n) for i, (key, row) in enumerate(zip(chunk, together))]
-        parts = sum(row.n for row in together) // PART + 1
-        placed = rows.join(spark.createDataFrame(places, f"{types}, place int, weight double"), keys).coalesce(parts)
+        own = spark.read.schema(stored).parquet(f"{root}/rows/fit={number}")
+        placed = own.repartitionById(sum(row.n for row in together) // PART + 1, "part")
         placed = placed.sortWithinPartitions("place", "features", "label")  # sums in one order give the same weights again
         columns = placed.select(
-            *keys, "features", F.col("label").alias("speed_class"), _nominal(F.col("label"), N_CLASSES, "label"), "weight",
+            _nominal(F.col("label"), N_CLASSES, "label"), "weight",
             _nominal(F.col("place"), len(chunk) + 1, "place"), *[F.col("features")[i].alias(slot) for i, slot in enumerate(slots)],
         )
         columns = VectorAssembler(inputCols=slots, outputCol="slots").transform(columns)
@@ -86,20 +102,33 @@ def fit_together(train_rows: DataFrame, keys: list[str], max_iter: int = MAX_ITE
         model = _estimator(max_iter, "weight").fit(unnamed)
         matrix = model.coefficientMatrix.toArray().reshape(N_CLASSES, len(chunk) + 1, N_FEATURES)  # Spark ML takes a column of one value for a number
         fitted = {key: matrix[:, i] for i, key in enumerate(chunk)}
-        losses = mean_log_loss(columns.select(*keys, "features", F.col("speed_class").alias("label")), _weight_rows(spark, rows.select(*keys), fitted), keys)
+        losses = mean_log_loss(own, _weight_rows(spark, rows.select(*keys), fitted), keys)
         for row in losses.where(~(F.col("log_loss") <= math.log(N_CLASSES))).select(*keys).collect():
             fitted[tuple(row)] = np.zeros((N_CLASSES, N_FEATURES))
-        return fitted
+        _weight_rows(spark, rows.select(*keys), fitted).coalesce(1).write.parquet(f"{root}/weights/fit={number}")
 
-    fits: dict = {}
-    for row in groups:
-        fits.setdefault(row[apart] if apart else None, []).append(row)
-    chunks = [of_one[start : start + GROUPS_PER_FIT] for of_one in fits.values() for start in range(0, len(of_one), GROUPS_PER_FIT)]
-    weights: dict[tuple, np.ndarray] = {}
     with ThreadPool(FITS_AT_A_TIME) as pool:
-        for fitted in pool.map(inheritable_thread_target(spark)(fit), chunks):
-            weights |= fitted
-    return _weight_rows(spark, rows.select(*keys), weights)
+        pool.map(inheritable_thread_target(spark)(fit), range(len(chunks)))
+    return spark.read.schema(_weight_types(rows.select(*keys))).parquet(*[f"{root}/weights/fit={number}" for number in range(len(chunks))])
+
+
+def _store_by_fit(rows: DataFrame, keys: list[str], chunks: list[list], path: str) -> None:
+    """Write the rows once, a folder for each fit, so that a fit reads its own rows only.
+
+    Adds each group's ``place`` in its fit, the ``weight`` of its examples, and the ``part`` of the fit's rows that an example is in.
+    """
+    places = []
+    for number, together in enumerate(chunks):
+        before, parts = 0, sum(row.n for row in together) // PART + 1
+        for place, row in enumerate(together):
+            places.append((*tuple(row)[:-1], number, place, 1.0 / row.n, before // PART, row.n // PART + 1, parts))
+            before += row.n
+    types = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
+    placed = rows.join(rows.sparkSession.createDataFrame(places, f"{types}, fit int, place int, weight double, first int, width int, parts int"), keys)
+    # A group with more examples than a part holds is spread over several.
+    part = F.pmod(F.col("first") + F.pmod(F.xxhash64("features", "label"), F.col("width")), F.col("parts")).cast("int")
+    placed = placed.select(*rows.columns, "fit", "place", "weight", part.alias("part"))
+    placed.repartition("fit", "part").write.partitionBy("fit").parquet(path)
 
 
 def mean_log_loss(rows: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:

@@ -129,6 +129,21 @@ def test_fits_that_are_apart_run_at_a_time_and_equal_those_run_alone(spark, monk
     assert joint == sorted(alone, key=lambda row: (row.target_id, row.day, row.speed_class))
 
 
+def test_more_fits_do_not_read_the_examples_more_often(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "GROUPS_PER_FIT", 1)
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(f"{i % 6}", [float(i % 7)] * 15, i % 4) for i in range(60)], "target_id string, features array<double>, label int")
+    weights = fitting.fit_together(rows.mapInPandas(noted, rows.schema), ["target_id"], max_iter=2)
+    assert weights.count() == 6 * fitting.N_CLASSES
+    assert read.value <= 2 * 60
+
+
 def _versions(spark):
     rows = [
         ("0005", "v1", dt.datetime(2026, 3, 1, tzinfo=UTC), 0.5, "p1"),
